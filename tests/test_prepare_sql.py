@@ -1,0 +1,26 @@
+"""Cleaning, keying and categorising jobs against their SQL statements."""
+
+from __future__ import annotations
+
+import pytest
+
+from offerlens.plans import prepare
+from tests.helpers import assert_same, sql_text
+
+NAMES = [
+    "fill_retailer", "offer_ids", "generic_offers", "specific_offers", "offer_text_ids",
+    "load_offer_table", "attach_category_ids", "generic_brand_join", "retailer_categories",
+    "label_generic_offers", "specific_brand_join", "candidate_cap", "candidate_labels",
+    "score_labels", "confident_labels", "best_label", "offer_label_sets",
+    "categorize_offers", "unmatched_offers",
+]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_sf001(spark, sf001, name):
+    assert_same(getattr(prepare, name)(spark, sf001), sf001, sql_text(name))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_odd(spark, odd, name):
+    assert_same(getattr(prepare, name)(spark, odd), odd, sql_text(name))
