@@ -1,0 +1,25 @@
+"""Index search and inspection jobs against their SQL statements."""
+
+from __future__ import annotations
+
+import pytest
+
+from offerlens.plans import search
+from tests.helpers import assert_same, sql_text
+
+NAMES = [
+    "parse_category_sets", "validate_vectors", "stale_index_ids", "offers_by_id",
+    "vector_topk", "metric_topk", "filtered_topk", "vector_neighbors",
+    "near_duplicate_vectors", "enrich_hits", "request_categories", "render_prompts",
+    "category_demand",
+]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_sf001(spark, sf001, name):
+    assert_same(getattr(search, name)(spark, sf001), sf001, sql_text(name), digits=6)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_odd(spark, odd, name):
+    assert_same(getattr(search, name)(spark, odd), odd, sql_text(name), digits=6)
