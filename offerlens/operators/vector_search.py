@@ -119,6 +119,33 @@ def _block_scorer(k: int, metric: str, exclude_self: bool, pid_type, cid_type):
     return score
 
 
+_PANDAS_TYPES = {"bigint": "int64", "int": "int32", "string": "object"}
+
+
+def grouped_topk(probes: DataFrame, candidates: DataFrame, keys: list[str], k: int,
+                 metric: str, pid_type: str, cid_type: str,
+                 exclude_self: bool = False) -> DataFrame:
+    """Score co-grouped probe and candidate rows; local top k per group.
+
+    ``probes`` holds ``(pid, v, *keys)`` and ``candidates`` ``(cid, v, *keys)``.
+    Returns ``(pid, cid, score, rank)`` with ranks local to each group.
+    """
+    schema = f"pid {pid_type}, cid {cid_type}, score double, rank int"
+    scorer = _block_scorer(k, metric, exclude_self, _PANDAS_TYPES.get(pid_type, "object"),
+                           _PANDAS_TYPES.get(cid_type, "object"))
+    return probes.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(scorer, schema)
+
+
+def merge_topk(scored: DataFrame, k: int, metric: str = DOT) -> DataFrame:
+    """Best k of the per-group rows of each probe, ranked 1..k.
+
+    Each probe has at most (groups x k) rows here, so the window is small.
+    """
+    order = F.asc("score") if metric == L2 else F.desc("score")
+    w = Window.partitionBy("pid").orderBy(order, F.asc("cid"))
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
 def blocked_topk(probes: DataFrame, candidates: DataFrame, k: int, metric: str = DOT,
                  probe_id: str = "query_id", cand_id: str = "offer_id",
                  vector: str = "embedding", exclude_self: bool = False,
@@ -129,7 +156,8 @@ def blocked_topk(probes: DataFrame, candidates: DataFrame, k: int, metric: str =
     Returns ``(probe_id, rank, cand_id, score)``.  Vectors must already be
     valid and of one width; for cosine, zero-length vectors must have been
     removed.  ``exclude_self`` skips a candidate whose id equals the
-    probe's id (probes and candidates drawn from one table).
+    probe's id (probes and candidates drawn from one table).  The two row
+    counts taken here size the blocks.
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
@@ -141,19 +169,11 @@ def blocked_topk(probes: DataFrame, candidates: DataFrame, k: int, metric: str =
          .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks_c - 1)))))
     c = (c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(n_blocks_c)).cast("int"))
          .withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks_p - 1)))))
-    pid_type = probes.schema[probe_id].dataType.simpleString()
-    cid_type = candidates.schema[cand_id].dataType.simpleString()
-    pandas_types = {"bigint": "int64", "int": "int32", "string": "object"}
-    schema = f"pid {pid_type}, cid {cid_type}, score double, rank int"
-    scored = (p.groupBy("pb", "cb").cogroup(c.groupBy("pb", "cb"))
-              .applyInPandas(_block_scorer(k, metric, exclude_self,
-                                           pandas_types.get(pid_type, "object"),
-                                           pandas_types.get(cid_type, "object")), schema))
+    scored = grouped_topk(p, c, ["pb", "cb"], k, metric,
+                          probes.schema[probe_id].dataType.simpleString(),
+                          candidates.schema[cand_id].dataType.simpleString(), exclude_self)
     if n_blocks_c > 1:
-        order = F.asc("score") if metric == L2 else F.desc("score")
-        w = Window.partitionBy("pid").orderBy(order, F.asc("cid"))
-        scored = (scored.withColumn("rank", F.row_number().over(w))
-                  .where(F.col("rank") <= k))
+        scored = merge_topk(scored, k, metric)
     return scored.select(F.col("pid").alias(probe_id), "rank",
                          F.col("cid").alias(cand_id), "score")
 

@@ -79,3 +79,22 @@ def render_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many requests reach each category among their top hits."""
     return srch.category_demand(request_categories(spark, tables_dir))
+
+
+def vector_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid index vectors partitioned into at most 64 cells."""
+    from offerlens.operators import cells
+    t = Tables(spark, tables_dir)
+    assigned, _, _ = cells.assign_cells(srch.valid_rows(t.index_snapshot).select(
+        "offer_id", "embedding"))
+    return assigned.select("offer_id", "cell")
+
+
+def approx_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-10 per request vector probing only the nearest cells of the index."""
+    from offerlens.operators import cells
+    t = Tables(spark, tables_dir)
+    assigned, ids, centroids = cells.assign_cells(srch.valid_rows(t.index_snapshot).select(
+        "offer_id", "embedding"))
+    probes = srch.valid_rows(t.request_vectors).select("query_id", "embedding")
+    return cells.approx_topk(probes, assigned, ids, centroids, srch.DEFAULT_K)

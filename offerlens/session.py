@@ -77,3 +77,12 @@ def work_path(spark: SparkSession, name: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of a Parquet table named ``name`` inside ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def stream_source(base_dir: str, name: str) -> str:
+    """Streaming source path for table ``name`` in ``base_dir``.
+
+    A file stream needs a folder or a glob; the glob matches exactly the
+    table's path, whether that is one Parquet file or a folder of parts.
+    """
+    return os.path.join(base_dir, f"{name}.parque[t]")

@@ -9,24 +9,11 @@ import os
 
 import duckdb
 
-SQL_DIRS = [os.path.join(os.path.dirname(__file__), "..", "offerlens", d, "sql")
-            for d in ("operators", "sources", "streaming", "plans")]
+from offerlens.sql_statements import statements
 
 
 def sql_text(name: str) -> str:
-    for d in SQL_DIRS:
-        p = os.path.join(d, f"{name}.sql")
-        if os.path.exists(p):
-            with open(p) as f:
-                return f.read()
-    raise FileNotFoundError(name)
-
-
-def sql_names() -> list[str]:
-    names = []
-    for d in SQL_DIRS:
-        names += [os.path.basename(p)[:-4] for p in glob.glob(os.path.join(d, "*.sql"))]
-    return sorted(names)
+    return statements()[name]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
