@@ -6,9 +6,9 @@ exactly.  Tokens are maximal runs of ASCII letters and digits after
 lower-casing; each token adds one to bucket ``int(md5(token)[:8], 16) % 384``
 and the counts are divided by their Euclidean length (a text without tokens
 gives all zeros).  Token extraction and hashing are Spark expressions; only
-the final counting and scaling of the bucket list runs in an Arrow-batched
-pandas UDF, because building a 384-wide array with nested Spark lambdas is
-two orders of magnitude slower.
+the final counting and scaling of the bucket lists runs in Python, on whole
+Arrow batches (``mapInArrow``), because building a 384-wide array with
+nested Spark lambdas is two orders of magnitude slower.
 
 It does not reproduce a neural model's semantic quality.  ``PandasEmbedder``
 runs a caller's model on the executors instead, loading it once per Python
@@ -52,19 +52,36 @@ def token_buckets(text, dim: int = DEFAULT_DIM, pattern: str = TOKEN_PATTERN) ->
                          F.lit(dim)).cast("int"))
 
 
-def _dense_counts(dim: int):
-    @F.pandas_udf(VECTOR_TYPE)
-    def dense(buckets: pd.Series) -> pd.Series:
-        out = []
-        for b in buckets:
-            if b is None:
-                out.append(None)
-                continue
-            counts = np.bincount(np.asarray(b, dtype=np.int64), minlength=dim).astype(np.float64)
-            norm = np.sqrt(np.dot(counts, counts))
-            out.append((counts / norm if norm > 0 else counts).astype(np.float32))
-        return pd.Series(out)
-    return dense
+def _dense_batches(bucket_col: str, out: str, dim: int):
+    """Arrow batch function: bucket lists to L2-normalised count vectors.
+
+    All rows of a batch are counted at once with one scatter-add into an
+    ``(rows, dim)`` matrix; the result is handed back as one flat float
+    buffer with fixed offsets, so no Python object is made per row.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def run(batches):
+        for batch in batches:
+            col = batch.column(bucket_col)
+            n = batch.num_rows
+            counts = np.zeros((n, dim), dtype=np.float64)
+            if n:
+                lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy()
+                values = col.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+                rows = np.repeat(np.arange(n), lengths)
+                np.add.at(counts, (rows, values), 1.0)
+            norms = np.sqrt(np.einsum("ij,ij->i", counts, counts))
+            norms[norms == 0] = 1.0
+            flat = (counts / norms[:, None]).astype(np.float32).ravel()
+            vectors = pa.ListArray.from_arrays(
+                pa.array(np.arange(0, n * dim + 1, dim, dtype=np.int32)), pa.array(flat),
+                mask=col.is_null())
+            names = [f for f in batch.schema.names if f != bucket_col]
+            yield pa.RecordBatch.from_arrays([batch.column(f) for f in names] + [vectors],
+                                             names=names + [out])
+    return run
 
 
 class LexicalEmbedder(Embedder):
@@ -75,7 +92,12 @@ class LexicalEmbedder(Embedder):
         self.name = f"lexical-md5-{dim}"
 
     def embed(self, df: DataFrame, text: str, out: str) -> DataFrame:
-        return df.withColumn(out, _dense_counts(self.dim)(token_buckets(text, self.dim, self.pattern)))
+        bucket_col = "__buckets"
+        staged = df.drop(out) if out in df.columns else df
+        staged = staged.withColumn(bucket_col, token_buckets(text, self.dim, self.pattern))
+        schema = T.StructType([f for f in staged.schema.fields if f.name != bucket_col]
+                              + [T.StructField(out, VECTOR_TYPE, True)])
+        return staged.mapInArrow(_dense_batches(bucket_col, out, self.dim), schema)
 
 
 _MODEL_CACHE: dict[str, object] = {}

@@ -30,7 +30,7 @@ DOT, COSINE, L2 = "dot", "cosine", "l2"
 METRICS = (DOT, COSINE, L2)
 
 # Rows per probe block and per candidate block of the blocked product.
-PROBE_BLOCK_ROWS = 2048
+PROBE_BLOCK_ROWS = 16384
 CANDIDATE_BLOCK_ROWS = 8192
 # Probe rows multiplied at once inside a block, bounding the score matrix.
 _CHUNK = 512
@@ -54,20 +54,75 @@ def _blocks(n: int, rows: int) -> int:
     return max(1, int(math.ceil(n / float(rows))))
 
 
-def _select_topk(key: np.ndarray, k: int) -> list[np.ndarray]:
-    """Per row, positions of the k smallest keys, ties by position."""
-    n = key.shape[1]
-    out = []
-    if n > k:
-        part = np.argpartition(key, k - 1, axis=1)[:, :k]
-        thr = np.take_along_axis(key, part, axis=1).max(axis=1)
-    for i in range(key.shape[0]):
-        row = key[i]
-        idx = np.nonzero(row <= thr[i])[0] if n > k else np.arange(n)
-        idx = idx[np.isfinite(row[idx])]
-        order = np.lexsort((idx, row[idx]))[:k]
-        out.append(idx[order])
-    return out
+def _select_topk(key: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, positions of the k smallest keys, ties broken by position.
+
+    Returns ``(rows, cols)`` ordered by row, then key, then position.  Fully
+    vectorised: one partial sort per row finds the k-th key, a comparison
+    and a running count settle ties at it, and only k entries per row are
+    sorted.  Entries with an infinite key are never chosen.
+    """
+    m, n = key.shape
+    kk = min(k, n)
+    if kk == 0:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    if n > kk:
+        part = np.argpartition(key, kk - 1, axis=1)[:, :kk]
+        kth = np.take_along_axis(key, part, axis=1).max(axis=1)[:, None]
+        less = key < kth
+        need = kk - less.sum(axis=1, keepdims=True)
+        ties = key == kth
+        chosen = less | (ties & (np.cumsum(ties, axis=1) <= need))
+    else:
+        chosen = np.ones_like(key, dtype=bool)
+    rows, cols = np.nonzero(chosen)
+    rows, cols = rows.reshape(m, kk), cols.reshape(m, kk)
+    order = np.argsort(key[rows, cols], axis=1, kind="stable")
+    rows = np.take_along_axis(rows, order, axis=1).ravel()
+    cols = np.take_along_axis(cols, order, axis=1).ravel()
+    finite = np.isfinite(key[rows, cols])
+    return rows[finite], cols[finite]
+
+
+def _float32_error(width: int) -> float:
+    """Bound on |float32 dot - exact dot| per unit of |p| x |c| (gamma_width)."""
+    u = 2.0 ** -24
+    return width * u / (1.0 - width * u)
+
+
+def _shortlist_topk(p64, c64, p32, c32, cmax, k, exclude):
+    """Exact top-k by rounded dot product, scoring in float32 first.
+
+    A float32 product finds each row's k-th best approximate score; every
+    candidate within twice the float32 error bound (plus the rounding step)
+    of it is rescored exactly in double, and only those are ranked.  No
+    candidate of the exact top k can fall outside that margin.  Returns
+    ``(rows, cols, micro)`` or ``None`` when ties make the shortlist too
+    long, in which case the caller scores the chunk fully in double.
+    """
+    m, n = p64.shape[0], c64.shape[0]
+    approx = p32 @ c32.T
+    if exclude is not None:
+        approx[exclude] = -np.inf
+    kk = min(k, n)
+    kth = -np.partition(-approx, kk - 1, axis=1)[:, kk - 1]
+    pn = np.sqrt(np.einsum("ij,ij->i", p64, p64))
+    margin = 2.0 * _float32_error(p64.shape[1]) * pn * cmax + 2e-6
+    mask = approx >= (kth - margin)[:, None]
+    if exclude is not None:
+        mask[exclude] = False
+    if mask.sum() > 8 * m * max(k, 16):
+        return None
+    rows, cols = np.nonzero(mask)
+    exact = np.einsum("ij,ij->i", p64[rows], c64[cols])
+    micro = np.rint(exact * 1e6)
+    order = np.lexsort((cols, -micro, rows))
+    rows, cols, micro = rows[order], cols[order], micro[order]
+    counts = np.bincount(rows, minlength=m)
+    starts = np.cumsum(counts) - counts
+    rank = np.arange(len(rows)) - np.repeat(starts, counts)
+    keep = rank < k
+    return rows[keep], cols[keep], micro[keep]
 
 
 def _block_scorer(k: int, metric: str, exclude_self: bool, pid_type, cid_type):
@@ -86,33 +141,46 @@ def _block_scorer(k: int, metric: str, exclude_self: bool, pid_type, cid_type):
         cn = np.einsum("ij,ij->i", cand, cand)
         if metric == COSINE:
             cand = cand / np.sqrt(cn)[:, None]
+            probe = probe / np.sqrt(np.einsum("ij,ij->i", probe, probe))[:, None]
+        cand32 = cand.astype(np.float32)
+        cmax = float(np.sqrt(np.einsum("ij,ij->i", cand, cand)).max())
         position = {c: i for i, c in enumerate(cids)} if exclude_self else None
         parts = []
         for s in range(0, len(probe), _CHUNK):
             p = probe[s:s + _CHUNK]
-            dots = p @ cand.T
-            if metric == L2:
-                pn = np.einsum("ij,ij->i", p, p)
-                raw = np.sqrt(np.maximum(pn[:, None] + cn[None, :] - 2.0 * dots, 0.0))
-                rounded = np.round(raw, 6)
-                key = rounded.copy()
-            else:
-                if metric == COSINE:
-                    dots = dots / np.sqrt(np.einsum("ij,ij->i", p, p))[:, None]
-                rounded = np.round(dots, 6)
-                key = -rounded
+            exclude = None
             if exclude_self:
-                for i, pid in enumerate(pids[s:s + _CHUNK]):
-                    j = position.get(pid)
-                    if j is not None:
-                        key[i, j] = np.inf
-            for i, idx in enumerate(_select_topk(key, k)):
-                if len(idx):
-                    parts.append(pd.DataFrame({
-                        "pid": np.repeat(pids[s + i], len(idx)),
-                        "cid": cids[idx],
-                        "score": rounded[i, idx],
-                        "rank": np.arange(1, len(idx) + 1, dtype=np.int32)}))
+                hits = [(i, position[pid]) for i, pid in enumerate(pids[s:s + _CHUNK])
+                        if pid in position]
+                exclude = (np.array([h[0] for h in hits], dtype=np.int64),
+                           np.array([h[1] for h in hits], dtype=np.int64))
+            picked = None
+            if metric != L2:
+                picked = _shortlist_topk(p, cand, p.astype(np.float32), cand32, cmax, k,
+                                         exclude)
+            if picked is None:
+                dots = p @ cand.T
+                if metric == L2:
+                    pn = np.einsum("ij,ij->i", p, p)
+                    raw = np.sqrt(np.maximum(pn[:, None] + cn[None, :] - 2.0 * dots, 0.0))
+                else:
+                    raw = dots
+                # scores rounded to 6 decimals, held as integer millionths
+                full = np.rint(raw * 1e6)
+                key = full.copy() if metric == L2 else -full
+                if exclude is not None:
+                    key[exclude] = np.inf
+                rows, cols = _select_topk(key, k)
+                micro = full[rows, cols]
+            else:
+                rows, cols, micro = picked
+            if len(rows):
+                counts = np.bincount(rows, minlength=len(p))
+                starts = np.cumsum(counts) - counts
+                ranks = np.arange(len(rows)) - np.repeat(starts, counts) + 1
+                parts.append(pd.DataFrame({
+                    "pid": pids[s + rows], "cid": cids[cols],
+                    "score": micro / 1e6, "rank": ranks.astype(np.int32)}))
         if not parts:
             return empty
         return pd.concat(parts, ignore_index=True)
@@ -150,21 +218,23 @@ def blocked_topk(probes: DataFrame, candidates: DataFrame, k: int, metric: str =
                  probe_id: str = "query_id", cand_id: str = "offer_id",
                  vector: str = "embedding", exclude_self: bool = False,
                  probe_block_rows: int = PROBE_BLOCK_ROWS,
-                 cand_block_rows: int = CANDIDATE_BLOCK_ROWS) -> DataFrame:
+                 cand_block_rows: int = CANDIDATE_BLOCK_ROWS,
+                 probe_rows: int | None = None, cand_rows: int | None = None) -> DataFrame:
     """Top ``k`` candidates per probe under ``metric``.
 
     Returns ``(probe_id, rank, cand_id, score)``.  Vectors must already be
     valid and of one width; for cosine, zero-length vectors must have been
     removed.  ``exclude_self`` skips a candidate whose id equals the
-    probe's id (probes and candidates drawn from one table).  The two row
-    counts taken here size the blocks.
+    probe's id (probes and candidates drawn from one table).  The row counts
+    of both sides size the blocks; pass them when known, else they are
+    counted here.
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
     p = probes.select(F.col(probe_id).alias("pid"), F.col(vector).alias("v"))
     c = candidates.select(F.col(cand_id).alias("cid"), F.col(vector).alias("v"))
-    n_blocks_p = _blocks(p.count(), probe_block_rows)
-    n_blocks_c = _blocks(c.count(), cand_block_rows)
+    n_blocks_p = _blocks(p.count() if probe_rows is None else probe_rows, probe_block_rows)
+    n_blocks_c = _blocks(c.count() if cand_rows is None else cand_rows, cand_block_rows)
     p = (p.withColumn("pb", F.pmod(F.xxhash64("pid"), F.lit(n_blocks_p)).cast("int"))
          .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks_c - 1)))))
     c = (c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(n_blocks_c)).cast("int"))
