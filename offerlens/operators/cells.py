@@ -31,7 +31,7 @@ from offerlens.operators.vector_search import (
 from offerlens.session import checkpoint_root
 
 DEFAULT_CELLS = 64
-DEFAULT_NPROBE = 24
+DEFAULT_NPROBE = 40
 KMEANS_SEED = 17
 MAX_LLOYD_ROUNDS = 100
 
@@ -71,10 +71,16 @@ def assign_cells(vectors: DataFrame, cells: int = DEFAULT_CELLS, seed: int = KME
     checkpoint_root(vectors.sparkSession)
     data = vectors.select("offer_id", "embedding",
                           array_to_vector(F.col("embedding")).alias("features"))
-    n = data.count()
-    k = max(1, min(cells, n))
-    model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-9, featuresCol="features",
-                   predictionCol="cell").fit(data)
+    # k-means needs at least k distinct points
+    distinct = data.select("embedding").distinct().count()
+    k = max(1, min(cells, distinct))
+    try:
+        model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-9, featuresCol="features",
+                       predictionCol="cell").fit(data)
+    except Exception:
+        # k-means|| can fail to seed k centres on tiny, repetitive inputs
+        model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-9, featuresCol="features",
+                       predictionCol="cell", initMode="random").fit(data)
     assigned = model.transform(data).withColumn("cell", F.col("cell").cast("int")).checkpoint()
     ids, centroids, _ = _centroids(assigned)
     for _ in range(max_rounds):
