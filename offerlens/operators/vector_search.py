@@ -1,7 +1,10 @@
 """Exact similarity search over vector tables.
 
 Exact top-k compares every probe with every candidate, so the work is a
-matrix product.  It is distributed as a blocked product:
+matrix product.  When the probe side is at most one block (checked by its row
+count), it is broadcast and each candidate partition is scored where it lies,
+keeping a running top k per probe; no candidate row moves.  Otherwise the
+product is distributed as a blocked grid:
 
 * candidates are hashed into ``C`` blocks and probes into ``P`` blocks,
   sized from their row counts so one block pair fits in a task's memory;
@@ -125,68 +128,110 @@ def _shortlist_topk(p64, c64, p32, c32, cmax, k, exclude):
     return rows[keep], cols[keep], micro[keep]
 
 
+def _score_block(pids, probe, cids, cand, k, metric, exclude_self):
+    """Local top-k of one block: probes against candidates sorted by id.
+
+    Returns a pandas frame ``(pid, cid, score, rank)`` or ``None``.
+    """
+    cn = np.einsum("ij,ij->i", cand, cand)
+    if metric == COSINE:
+        cand = cand / np.sqrt(cn)[:, None]
+        probe = probe / np.sqrt(np.einsum("ij,ij->i", probe, probe))[:, None]
+    cand32 = cand.astype(np.float32)
+    cmax = float(np.sqrt(np.einsum("ij,ij->i", cand, cand)).max())
+    position = {c: i for i, c in enumerate(cids)} if exclude_self else None
+    parts = []
+    for s in range(0, len(probe), _CHUNK):
+        p = probe[s:s + _CHUNK]
+        exclude = None
+        if exclude_self:
+            hits = [(i, position[pid]) for i, pid in enumerate(pids[s:s + _CHUNK])
+                    if pid in position]
+            exclude = (np.array([h[0] for h in hits], dtype=np.int64),
+                       np.array([h[1] for h in hits], dtype=np.int64))
+        picked = None
+        if metric != L2:
+            picked = _shortlist_topk(p, cand, p.astype(np.float32), cand32, cmax, k, exclude)
+        if picked is None:
+            dots = p @ cand.T
+            if metric == L2:
+                pn = np.einsum("ij,ij->i", p, p)
+                raw = np.sqrt(np.maximum(pn[:, None] + cn[None, :] - 2.0 * dots, 0.0))
+            else:
+                raw = dots
+            # scores rounded to 6 decimals, held as integer millionths
+            full = np.rint(raw * 1e6)
+            key = full.copy() if metric == L2 else -full
+            if exclude is not None:
+                key[exclude] = np.inf
+            rows, cols = _select_topk(key, k)
+            micro = full[rows, cols]
+        else:
+            rows, cols, micro = picked
+        if len(rows):
+            counts = np.bincount(rows, minlength=len(p))
+            starts = np.cumsum(counts) - counts
+            ranks = np.arange(len(rows)) - np.repeat(starts, counts) + 1
+            parts.append(pd.DataFrame({
+                "pid": pids[s + rows], "cid": cids[cols],
+                "score": micro / 1e6, "rank": ranks.astype(np.int32)}))
+    return pd.concat(parts, ignore_index=True) if parts else None
+
+
+def _empty(pid_type, cid_type) -> pd.DataFrame:
+    return pd.DataFrame({"pid": pd.Series([], dtype=pid_type),
+                         "cid": pd.Series([], dtype=cid_type),
+                         "score": pd.Series([], dtype="float64"),
+                         "rank": pd.Series([], dtype="int32")})
+
+
 def _block_scorer(k: int, metric: str, exclude_self: bool, pid_type, cid_type):
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"pid": pd.Series([], dtype=pid_type),
-                              "cid": pd.Series([], dtype=cid_type),
-                              "score": pd.Series([], dtype="float64"),
-                              "rank": pd.Series([], dtype="int32")})
         if left.empty or right.empty:
-            return empty
+            return _empty(pid_type, cid_type)
         right = right.sort_values("cid", kind="stable")
-        cids = right["cid"].to_numpy()
-        cand = np.stack(right["v"].to_numpy()).astype(np.float64)
-        probe = np.stack(left["v"].to_numpy()).astype(np.float64)
-        pids = left["pid"].to_numpy()
-        cn = np.einsum("ij,ij->i", cand, cand)
-        if metric == COSINE:
-            cand = cand / np.sqrt(cn)[:, None]
-            probe = probe / np.sqrt(np.einsum("ij,ij->i", probe, probe))[:, None]
-        cand32 = cand.astype(np.float32)
-        cmax = float(np.sqrt(np.einsum("ij,ij->i", cand, cand)).max())
-        position = {c: i for i, c in enumerate(cids)} if exclude_self else None
-        parts = []
-        for s in range(0, len(probe), _CHUNK):
-            p = probe[s:s + _CHUNK]
-            exclude = None
-            if exclude_self:
-                hits = [(i, position[pid]) for i, pid in enumerate(pids[s:s + _CHUNK])
-                        if pid in position]
-                exclude = (np.array([h[0] for h in hits], dtype=np.int64),
-                           np.array([h[1] for h in hits], dtype=np.int64))
-            picked = None
-            if metric != L2:
-                picked = _shortlist_topk(p, cand, p.astype(np.float32), cand32, cmax, k,
-                                         exclude)
-            if picked is None:
-                dots = p @ cand.T
-                if metric == L2:
-                    pn = np.einsum("ij,ij->i", p, p)
-                    raw = np.sqrt(np.maximum(pn[:, None] + cn[None, :] - 2.0 * dots, 0.0))
-                else:
-                    raw = dots
-                # scores rounded to 6 decimals, held as integer millionths
-                full = np.rint(raw * 1e6)
-                key = full.copy() if metric == L2 else -full
-                if exclude is not None:
-                    key[exclude] = np.inf
-                rows, cols = _select_topk(key, k)
-                micro = full[rows, cols]
-            else:
-                rows, cols, micro = picked
-            if len(rows):
-                counts = np.bincount(rows, minlength=len(p))
-                starts = np.cumsum(counts) - counts
-                ranks = np.arange(len(rows)) - np.repeat(starts, counts) + 1
-                parts.append(pd.DataFrame({
-                    "pid": pids[s + rows], "cid": cids[cols],
-                    "score": micro / 1e6, "rank": ranks.astype(np.int32)}))
-        if not parts:
-            return empty
-        return pd.concat(parts, ignore_index=True)
+        out = _score_block(left["pid"].to_numpy(),
+                           np.stack(left["v"].to_numpy()).astype(np.float64),
+                           right["cid"].to_numpy(),
+                           np.stack(right["v"].to_numpy()).astype(np.float64),
+                           k, metric, exclude_self)
+        return _empty(pid_type, cid_type) if out is None else out
     return score
 
 
+def _partition_scorer(probes_bc, k: int, metric: str, exclude_self: bool, pid_type, cid_type):
+    """mapInPandas function: each candidate partition against broadcast probes.
+
+    Keeps a running top k per probe across the partition's Arrow batches and
+    emits it once, so a partition sends at most ``probes x k`` rows on.
+    """
+    def run(batches):
+        pids, probe = probes_bc.value
+        best = None
+        for pdf in batches:
+            if pdf.empty or len(pids) == 0:
+                continue
+            pdf = pdf.sort_values("cid", kind="stable")
+            out = _score_block(pids, probe, pdf["cid"].to_numpy(),
+                               np.stack(pdf["v"].to_numpy()).astype(np.float64),
+                               k, metric, exclude_self)
+            if out is None:
+                continue
+            best = out if best is None else pd.concat([best, out], ignore_index=True)
+            best = _keep_best(best, k, metric)
+        yield _empty(pid_type, cid_type) if best is None else best
+    return run
+
+
+def _keep_best(frame: pd.DataFrame, k: int, metric: str) -> pd.DataFrame:
+    """Best k rows per probe by (score, cid), ranks renumbered."""
+    frame = frame.sort_values(["pid", "score", "cid"], ascending=[True, metric == L2, True],
+                              kind="mergesort")
+    frame = frame.groupby("pid", sort=False).head(k).copy()
+    frame["rank"] = (frame.groupby("pid", sort=False).cumcount() + 1).astype(np.int32)
+    return frame
+
+
 _PANDAS_TYPES = {"bigint": "int64", "int": "int32", "string": "object"}
 
 
@@ -214,6 +259,26 @@ def merge_topk(scored: DataFrame, k: int, metric: str = DOT) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def _broadcast_scores(p: DataFrame, c: DataFrame, k: int, metric: str, exclude_self: bool,
+                      pid_type: str, cid_type: str) -> DataFrame:
+    """Per candidate partition, the top k per probe against broadcast probes.
+
+    Called only when the probe side holds at most one probe block, so the
+    broadcast matrix is bounded by ``PROBE_BLOCK_ROWS`` x width.
+    """
+    spark = p.sparkSession
+    local = p.toPandas()
+    pids = local["pid"].to_numpy()
+    matrix = (np.stack(local["v"].to_numpy()).astype(np.float64) if len(local)
+              else np.zeros((0, 1)))
+    probes_bc = spark.sparkContext.broadcast((pids, matrix))
+    schema = f"pid {pid_type}, cid {cid_type}, score double, rank int"
+    scorer = _partition_scorer(probes_bc, k, metric, exclude_self,
+                               _PANDAS_TYPES.get(pid_type, "object"),
+                               _PANDAS_TYPES.get(cid_type, "object"))
+    return c.mapInPandas(scorer, schema)
+
+
 def blocked_topk(probes: DataFrame, candidates: DataFrame, k: int, metric: str = DOT,
                  probe_id: str = "query_id", cand_id: str = "offer_id",
                  vector: str = "embedding", exclude_self: bool = False,
@@ -233,15 +298,22 @@ def blocked_topk(probes: DataFrame, candidates: DataFrame, k: int, metric: str =
         raise ValueError(f"metric must be one of {METRICS}")
     p = probes.select(F.col(probe_id).alias("pid"), F.col(vector).alias("v"))
     c = candidates.select(F.col(cand_id).alias("cid"), F.col(vector).alias("v"))
-    n_blocks_p = _blocks(p.count() if probe_rows is None else probe_rows, probe_block_rows)
+    pid_type = probes.schema[probe_id].dataType.simpleString()
+    cid_type = candidates.schema[cand_id].dataType.simpleString()
+    n_p = p.count() if probe_rows is None else probe_rows
+    if n_p <= probe_block_rows:
+        # the probe side is at most one block: broadcast it, score candidates
+        # where they are, and merge each partition's top k
+        scored = _broadcast_scores(p, c, k, metric, exclude_self, pid_type, cid_type)
+        return merge_topk(scored, k, metric).select(
+            F.col("pid").alias(probe_id), "rank", F.col("cid").alias(cand_id), "score")
+    n_blocks_p = _blocks(n_p, probe_block_rows)
     n_blocks_c = _blocks(c.count() if cand_rows is None else cand_rows, cand_block_rows)
     p = (p.withColumn("pb", F.pmod(F.xxhash64("pid"), F.lit(n_blocks_p)).cast("int"))
          .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks_c - 1)))))
     c = (c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(n_blocks_c)).cast("int"))
          .withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks_p - 1)))))
-    scored = grouped_topk(p, c, ["pb", "cb"], k, metric,
-                          probes.schema[probe_id].dataType.simpleString(),
-                          candidates.schema[cand_id].dataType.simpleString(), exclude_self)
+    scored = grouped_topk(p, c, ["pb", "cb"], k, metric, pid_type, cid_type, exclude_self)
     if n_blocks_c > 1:
         scored = merge_topk(scored, k, metric)
     return scored.select(F.col("pid").alias(probe_id), "rank",
