@@ -97,3 +97,8 @@ def parse_category_set(text) -> Column:
     items = F.regexp_extract_all(_col(text), F.lit(SET_ITEM_PATTERN), 0)
     names = F.transform(items, lambda x: F.substring(x, 2, F.length(x) - 2))
     return F.array_sort(F.array_distinct(names))
+
+
+def stringify_columns(df):
+    """Every column cast to text for a text-only sink; nulls stay null."""
+    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])

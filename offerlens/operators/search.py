@@ -160,3 +160,18 @@ def category_demand(request_cats: DataFrame) -> DataFrame:
               .groupBy("category").agg(F.count(F.lit(1)).alias("requests")))
     return counts.select("category", "requests",
                          (F.col("requests") / F.lit(float(max(total, 1)))).alias("share"))
+
+
+def flatten_matches(responses: DataFrame, matches: str = "matches") -> DataFrame:
+    """Unnest search responses into one row per match, best first.
+
+    ``responses`` holds ``query_id`` and an array of ``(id, score, metadata)``
+    structs as a vector service returns them; the result is ``(query_id,
+    rank, offer_id, score, categories)`` with the metadata's category text
+    parsed into a list.  Ranks follow the array order, from 1.
+    """
+    m = F.posexplode(matches).alias("pos", "m")
+    return responses.select("query_id", m).select(
+        "query_id", (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("m.id").alias("offer_id"), F.col("m.score").alias("score"),
+        parse_category_set(F.col("m.metadata").getItem("Categories")).alias("categories"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import categorize as cat
 from offerlens.operators import offers as off
+from offerlens.session import work_path
 from offerlens.sources.tables import Tables
 
 
@@ -109,10 +110,26 @@ def offer_label_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.offer_label_sets(t.offers, t.brand_category)
 
 
-def categorize_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Processed offers: keyed offers with their product categories."""
+def categorize_offers(spark: SparkSession, tables_dir: str, out_dir: str | None = None
+                      ) -> DataFrame:
+    """Processed offers: keyed offers with their product categories.
+
+    Reads the inputs with explicit schemas and writes four tables under
+    ``out_dir`` (default: a fresh work folder): ``offers`` keyed with
+    ``offer_id``, ``brand_links`` with ``category_id``, ``processed_offers``,
+    and ``dropped_offers``, the rows that got no categories.  Returns the
+    processed offers as written.
+    """
     t = Tables(spark, tables_dir)
-    return cat.categorize_offers(t.offers, t.brand_category)
+    root = out_dir or work_path(spark, "categorize")
+    off.keyed_offers(t.offers).write.mode("errorifexists").parquet(f"{root}/offers")
+    off.attach_category_ids(t.brand_category, t.categories).write.mode(
+        "errorifexists").parquet(f"{root}/brand_links")
+    cat.categorize_offers(t.offers, t.brand_category).write.mode("errorifexists").parquet(
+        f"{root}/processed_offers")
+    cat.unmatched_offers(t.offers, t.brand_category).write.mode("errorifexists").parquet(
+        f"{root}/dropped_offers")
+    return spark.read.parquet(f"{root}/processed_offers")
 
 
 def unmatched_offers(spark: SparkSession, tables_dir: str) -> DataFrame:

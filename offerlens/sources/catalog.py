@@ -101,6 +101,32 @@ def rebuild_catalog(spark: SparkSession, categories: DataFrame, brand_category:
                     F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected")))
 
 
+def load_table(spark: SparkSession, rows: DataFrame, table: str,
+               schema: str = DEFAULT_SCHEMA) -> None:
+    """Append ``rows`` to one of the catalog tables, binding columns by name.
+
+    Surplus columns are ignored, a missing column is an error, and an
+    unknown table name raises instead of being skipped.
+    """
+    if table not in TABLE_COLUMNS:
+        raise ValueError(f"unknown catalog table {table!r}; expected one of {list(TABLE_COLUMNS)}")
+    missing = [c for c in TABLE_COLUMNS[table] if c not in rows.columns]
+    if missing:
+        raise ValueError(f"rows for {table!r} lack columns {missing}")
+    rows.select(*TABLE_COLUMNS[table]).write.insertInto(f"{schema}.{table}")
+
+
+def load_csv_table(spark: SparkSession, path: str, table: str,
+                   schema: str = DEFAULT_SCHEMA) -> None:
+    """Read a headed CSV with the table's columns as text and append it by name."""
+    from pyspark.sql import types as T
+
+    from offerlens.sources.csv_files import read_csv
+    header = spark.read.option("header", "true").csv(path).columns
+    csv_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    load_table(spark, read_csv(spark, path, csv_schema), table, schema)
+
+
 def table_sql(spark: SparkSession, query: str, **args) -> DataFrame:
     """Run a parameterised SQL statement over the catalog tables."""
     return spark.sql(query, args=args or None)

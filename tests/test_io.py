@@ -95,3 +95,31 @@ def test_rebuild_catalog_counts_and_rerun(spark, sf001):
     offers = spark.table("catalog_test.offer")
     assert offers.where(F.col("brand") == "nan").count() == 0
     assert offers.groupBy("offer_id").count().where("count > 1").count() == 0
+
+
+def test_load_csv_table_binds_by_name(spark, sf001):
+    location = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "db")
+    quality.rebuild_catalog(spark, sf001, "catalog_load", location)
+    from offerlens.sources.catalog import load_csv_table, load_table
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "links")
+    links = spark.createDataFrame([("extra", "NEWBRAND", "Water", None)],
+                                  "note string, brand string, brand_category string, "
+                                  "category_id string")
+    write_csv(links, path)
+    before = spark.table("catalog_load.brand").count()
+    load_csv_table(spark, path, "brand", "catalog_load")
+    added = spark.table("catalog_load.brand").where(F.col("brand") == "NEWBRAND").collect()
+    assert spark.table("catalog_load.brand").count() == before + 1
+    assert added[0].brand_category == "Water" and added[0].category_id is None
+    with pytest.raises(ValueError):
+        load_table(spark, links, "brands", "catalog_load")
+
+
+def test_flatten_matches(spark):
+    from offerlens.operators.search import flatten_matches
+    responses = spark.createDataFrame(
+        [(1, [("a", 0.9, {"Categories": "{'Water'}"}), ("b", 0.5, {"Categories": None})])],
+        "query_id long, matches array<struct<id string, score double, "
+        "metadata map<string,string>>>")
+    got = [tuple(r) for r in flatten_matches(responses).collect()]
+    assert got == [(1, 1, "a", 0.9, ["Water"]), (1, 2, "b", 0.5, None)]
