@@ -5,7 +5,7 @@ WITH p AS (SELECT query_id, embedding FROM request_vectors
 c AS (SELECT offer_id, embedding, categories FROM index_snapshot
       WHERE embedding IS NOT NULL AND len(embedding) = 384
         AND list_aggregate(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)), 'bool_and')),
-hits AS (SELECT query_id, rank, offer_id, score FROM (
+hits AS (SELECT query_id, rank::INTEGER AS rank, offer_id, score FROM (
          SELECT p.query_id, c.offer_id,
                 round(list_dot_product(p.embedding::DOUBLE[], c.embedding::DOUBLE[]), 6) AS score,
                 row_number() OVER (PARTITION BY p.query_id
