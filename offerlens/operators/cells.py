@@ -34,6 +34,8 @@ DEFAULT_CELLS = 64
 DEFAULT_NPROBE = 40
 KMEANS_SEED = 17
 MAX_LLOYD_ROUNDS = 100
+# Vectors k-means trains its centres on (a seeded sample beyond this).
+TRAIN_ROWS = 256 * DEFAULT_CELLS
 
 
 def _centroids(assigned: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,7 +62,8 @@ def _nearest_cell(ids: np.ndarray, centroids: np.ndarray):
 
 
 def assign_cells(vectors: DataFrame, cells: int = DEFAULT_CELLS, seed: int = KMEANS_SEED,
-                 max_rounds: int = MAX_LLOYD_ROUNDS) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+                 max_rounds: int = MAX_LLOYD_ROUNDS, train_rows: int = TRAIN_ROWS
+                 ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """``(offer_id, embedding, cell)`` plus the cell ids and centroids.
 
     k-means gives a first partition; Lloyd rounds then recompute member
@@ -71,16 +74,20 @@ def assign_cells(vectors: DataFrame, cells: int = DEFAULT_CELLS, seed: int = KME
     checkpoint_root(vectors.sparkSession)
     data = vectors.select("offer_id", "embedding",
                           array_to_vector(F.col("embedding")).alias("features"))
-    # k-means needs at least k distinct points
-    distinct = data.select("embedding").distinct().count()
+    n = data.count()
+    # k-means needs at least k distinct points; only tiny inputs can lack them
+    distinct = data.select("embedding").distinct().count() if n <= 16 * cells else n
     k = max(1, min(cells, distinct))
+    # centres are trained on a bounded, seeded sample; the Lloyd rounds
+    # below then settle the assignment over every vector
+    train = data if n <= train_rows else data.sample(fraction=train_rows / n, seed=seed)
     try:
         model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-9, featuresCol="features",
-                       predictionCol="cell").fit(data)
+                       predictionCol="cell").fit(train)
     except Exception:
         # k-means|| can fail to seed k centres on tiny, repetitive inputs
         model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-9, featuresCol="features",
-                       predictionCol="cell", initMode="random").fit(data)
+                       predictionCol="cell", initMode="random").fit(train)
     assigned = model.transform(data).withColumn("cell", F.col("cell").cast("int")).checkpoint()
     ids, centroids, _ = _centroids(assigned)
     for _ in range(max_rounds):
