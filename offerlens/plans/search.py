@@ -98,3 +98,11 @@ def approx_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
         "offer_id", "embedding"))
     probes = srch.valid_rows(t.request_vectors).select("query_id", "embedding")
     return cells.approx_topk(probes, assigned, ids, centroids, srch.DEFAULT_K)
+
+
+def category_demand_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and category, how many requests reach it among their top hits."""
+    t = Tables(spark, tables_dir)
+    hits = srch.vector_topk(t.request_vectors, t.index_snapshot)
+    return srch.category_demand_daily(srch.request_categories(hits, t.index_snapshot),
+                                      t.requests)
