@@ -24,7 +24,8 @@ def build_session(master: str | None = None, app_name: str = "offerlens",
 
     Adaptive execution is on so that joins switch to broadcast only when the
     runtime size of a side is below the threshold, skewed shuffle partitions
-    are split, and small shuffle partitions are coalesced.
+    are split, and small shuffle partitions are coalesced.  Streaming state
+    uses the RocksDB provider.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +37,9 @@ def build_session(master: str | None = None, app_name: str = "offerlens",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # streaming deduplication keeps its key set on disk, not in memory
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
