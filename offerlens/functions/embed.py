@@ -40,9 +40,6 @@ class Embedder:
     def embed(self, df: DataFrame, text: str, out: str) -> DataFrame:
         raise NotImplementedError
 
-    def describe(self) -> dict:
-        return {"embedder": self.name, "dimension": str(self.dim)}
-
 
 def token_buckets(text, dim: int = DEFAULT_DIM, pattern: str = TOKEN_PATTERN) -> Column:
     """Array of bucket numbers, one per token, from the token's MD5 digest."""

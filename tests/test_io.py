@@ -123,3 +123,9 @@ def test_flatten_matches(spark):
         "metadata map<string,string>>>")
     got = [tuple(r) for r in flatten_matches(responses).collect()]
     assert got == [(1, 1, "a", 0.9, ["Water"]), (1, 2, "b", 0.5, None)]
+
+
+def test_stringify_columns_keeps_nulls(spark):
+    from offerlens.functions.text import stringify_columns
+    df = spark.createDataFrame([(1, None, 2.5)], "a long, b string, c double")
+    assert tuple(stringify_columns(df).first()) == ("1", None, "2.5")
