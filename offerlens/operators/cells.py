@@ -33,6 +33,9 @@ from offerlens.session import checkpoint_root
 DEFAULT_CELLS = 64
 DEFAULT_NPROBE = 40
 KMEANS_SEED = 17
+# k-means only seeds the cells; Lloyd rounds over all vectors settle them.
+KMEANS_ITERATIONS = 30
+KMEANS_TOLERANCE = 1e-9
 MAX_LLOYD_ROUNDS = 100
 # Vectors k-means trains its centres on (a seeded sample beyond this).
 TRAIN_ROWS = 256 * DEFAULT_CELLS
@@ -62,7 +65,8 @@ def _nearest_cell(ids: np.ndarray, centroids: np.ndarray):
 
 
 def assign_cells(vectors: DataFrame, cells: int = DEFAULT_CELLS, seed: int = KMEANS_SEED,
-                 max_rounds: int = MAX_LLOYD_ROUNDS, train_rows: int = TRAIN_ROWS
+                 max_rounds: int = MAX_LLOYD_ROUNDS, train_rows: int = TRAIN_ROWS,
+                 max_iter: int = KMEANS_ITERATIONS, tol: float = KMEANS_TOLERANCE
                  ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """``(offer_id, embedding, cell)`` plus the cell ids and centroids.
 
@@ -82,11 +86,11 @@ def assign_cells(vectors: DataFrame, cells: int = DEFAULT_CELLS, seed: int = KME
     # below then settle the assignment over every vector
     train = data if n <= train_rows else data.sample(fraction=train_rows / n, seed=seed)
     try:
-        model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-9, featuresCol="features",
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
                        predictionCol="cell").fit(train)
     except Exception:
         # k-means|| can fail to seed k centres on tiny, repetitive inputs
-        model = KMeans(k=k, seed=seed, maxIter=30, tol=1e-9, featuresCol="features",
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
                        predictionCol="cell", initMode="random").fit(train)
     assigned = model.transform(data).withColumn("cell", F.col("cell").cast("int")).checkpoint()
     ids, centroids, _ = _centroids(assigned)
