@@ -61,9 +61,10 @@ def retailer_categories(offers: DataFrame, brand_category: DataFrame) -> DataFra
             .agg(F.array_sort(F.collect_set("brand_category")).alias("categories")))
 
 
-def label_generic_offers(offers: DataFrame, brand_category: DataFrame) -> DataFrame:
+def label_generic_offers(offers: DataFrame, brand_category: DataFrame,
+                         store_cats: DataFrame | None = None) -> DataFrame:
     """Each store-wide offer row with all of its store's categories."""
-    cats = retailer_categories(offers, brand_category)
+    cats = store_cats if store_cats is not None else retailer_categories(offers, brand_category)
     return (generic_offers(offers).join(cats, "retailer", "inner")
             .select("offer", "categories", "seq"))
 
@@ -190,7 +191,9 @@ def _label_sets(cands: DataFrame, scorer: LabelScorer, threshold: float) -> Data
 
 def categorize_offers(offers: DataFrame, brand_category: DataFrame,
                       scorer: LabelScorer = DEFAULT_SCORER,
-                      threshold: float = LABEL_THRESHOLD) -> DataFrame:
+                      threshold: float = LABEL_THRESHOLD,
+                      cands: DataFrame | None = None,
+                      store_cats: DataFrame | None = None) -> DataFrame:
     """Raw offers and brand links to processed offers.
 
     Output ``(offer, categories, offer_id, branch, seq)``: one row per
@@ -198,11 +201,15 @@ def categorize_offers(offers: DataFrame, brand_category: DataFrame,
     store-wide row (branch 1, its own ``seq``).  ``offer_id`` is the id the
     text uses downstream: that of its last row by ``seq``.  Categories are
     sorted, distinct and never empty; uncategorised offers are dropped (see
-    ``unmatched_offers``).
+    ``unmatched_offers``).  ``cands`` and ``store_cats`` take already
+    computed ``candidate_labels`` and ``retailer_categories`` when a job
+    shares them with other outputs.
     """
-    store = label_generic_offers(offers, brand_category).select(
+    if cands is None:
+        cands = candidate_labels(offers, brand_category)
+    store = label_generic_offers(offers, brand_category, store_cats).select(
         "offer", "categories", F.lit(1).alias("branch"), "seq")
-    brand = _label_sets(candidate_labels(offers, brand_category), scorer, threshold).select(
+    brand = _label_sets(cands, scorer, threshold).select(
         "offer", F.col("labels").alias("categories"), F.lit(0).alias("branch"),
         F.col("first_seq").alias("seq"))
     ids = text_to_id(offers)
@@ -210,14 +217,20 @@ def categorize_offers(offers: DataFrame, brand_category: DataFrame,
             .select("offer", "categories", "offer_id", "branch", "seq"))
 
 
-def unmatched_offers(offers: DataFrame, brand_category: DataFrame) -> DataFrame:
+def unmatched_offers(offers: DataFrame, brand_category: DataFrame,
+                     cands: DataFrame | None = None,
+                     store_cats: DataFrame | None = None) -> DataFrame:
     """Offer rows that never get categories, so are never indexed.
 
     A store-wide row whose store has no categories (``branch`` 'store'), or a
     brand-specific row whose text has no candidates (``branch`` 'brand').
     """
-    stores = retailer_categories(offers, brand_category).select("retailer")
-    texts = candidate_labels(offers, brand_category).select("offer")
+    if store_cats is None:
+        store_cats = retailer_categories(offers, brand_category)
+    if cands is None:
+        cands = candidate_labels(offers, brand_category)
+    stores = store_cats.select("retailer")
+    texts = cands.select("offer")
     filled = fill_retailer(offers)
     store_rows = (filled.where(F.coalesce(F.col("retailer") == F.col("brand"), F.lit(False)))
                   .join(stores, "retailer", "left_anti")

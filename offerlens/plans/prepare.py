@@ -125,10 +125,18 @@ def categorize_offers(spark: SparkSession, tables_dir: str, out_dir: str | None
     off.keyed_offers(t.offers).write.mode("errorifexists").parquet(f"{root}/offers")
     off.attach_category_ids(t.brand_category, t.categories).write.mode(
         "errorifexists").parquet(f"{root}/brand_links")
-    cat.categorize_offers(t.offers, t.brand_category).write.mode("errorifexists").parquet(
-        f"{root}/processed_offers")
-    cat.unmatched_offers(t.offers, t.brand_category).write.mode("errorifexists").parquet(
-        f"{root}/dropped_offers")
+    # computed once for both the processed offers and the dropped report
+    cands = cat.candidate_labels(t.offers, t.brand_category).persist()
+    store_cats = cat.retailer_categories(t.offers, t.brand_category).persist()
+    try:
+        cat.categorize_offers(t.offers, t.brand_category, cands=cands,
+                              store_cats=store_cats).write.mode("errorifexists").parquet(
+            f"{root}/processed_offers")
+        cat.unmatched_offers(t.offers, t.brand_category, cands, store_cats).write.mode(
+            "errorifexists").parquet(f"{root}/dropped_offers")
+    finally:
+        cands.unpersist()
+        store_cats.unpersist()
     return spark.read.parquet(f"{root}/processed_offers")
 
 
