@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions.text import MAX_VALUE_CHARS, filled_retailer, offer_id, too_long
+from offerlens.functions.text import filled_retailer, offer_id, too_long
 
 # Leading or trailing white space.
 EDGE_SPACE = r"(?U)^\s|\s$"
@@ -151,5 +151,5 @@ def brand_summary(brand_category: DataFrame, categories: DataFrame, offers: Data
                                  ("links", "categories", "unknown", "offer_rows", "store_rows")])
 
 
-__all__ = ["MAX_VALUE_CHARS", "validate_offers", "validate_brand_links", "validate_categories",
+__all__ = ["validate_offers", "validate_brand_links", "validate_categories",
            "brand_variants", "retailer_summary", "brand_summary"]

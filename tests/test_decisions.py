@@ -9,7 +9,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from offerlens.functions.text import offer_id
 from offerlens.operators import categorize as cat
