@@ -120,17 +120,19 @@ def _probe_cells(ids: np.ndarray, centroids: np.ndarray, nprobe: int):
 
 def approx_topk(probes: DataFrame, assigned: DataFrame, ids: np.ndarray,
                 centroids: np.ndarray, k: int, nprobe: int = DEFAULT_NPROBE,
-                block_rows: int = CANDIDATE_BLOCK_ROWS) -> DataFrame:
+                block_rows: int = CANDIDATE_BLOCK_ROWS, probe_id: str = "query_id"
+                ) -> DataFrame:
     """Top k per probe among the candidates of its ``nprobe`` nearest cells.
 
-    ``probes``: ``(query_id, embedding)``; ``assigned``: ``(offer_id,
-    embedding, cell)``.  Returns ``(query_id, rank, offer_id, score)``.
+    ``probes``: ``(probe_id, embedding)``; ``assigned``: ``(offer_id,
+    embedding, cell)``.  Returns ``(probe_id, rank, offer_id, score)``.
     """
+    pid_type = probes.schema[probe_id].dataType.simpleString()
     sizes = assigned.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
     # sub-blocks per cell: one row per cell, a bounded table
     splits = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows)))
                           .cast("int").alias("subs"))
-    p = (probes.select(F.col("query_id").alias("pid"), F.col("embedding").alias("v"))
+    p = (probes.select(F.col(probe_id).alias("pid"), F.col("embedding").alias("v"))
          .withColumn("cell", F.explode(_probe_cells(ids, centroids, nprobe)(F.col("v"))))
          .join(F.broadcast(splits), "cell", "inner")
          .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)))
@@ -139,7 +141,7 @@ def approx_topk(probes: DataFrame, assigned: DataFrame, ids: np.ndarray,
          .join(F.broadcast(splits), "cell", "inner")
          .withColumn("sub", F.pmod(F.xxhash64("cid"), F.col("subs")).cast("int"))
          .drop("subs"))
-    scored = grouped_topk(p, c, ["cell", "sub"], k, DOT, "bigint", "string")
+    scored = grouped_topk(p, c, ["cell", "sub"], k, DOT, pid_type, "string")
     return merge_topk(scored, k, DOT).select(
-        F.col("pid").alias("query_id"), "rank", F.col("cid").alias("offer_id"), "score")
+        F.col("pid").alias(probe_id), "rank", F.col("cid").alias("offer_id"), "score")
 

@@ -90,3 +90,22 @@ def test_near_duplicates_brute_force(spark, sf001):
     want = {(min(ids[i], ids[j]), max(ids[i], ids[j]))
             for i, j in zip(*np.nonzero(sim >= 0.999)) if i != j}
     assert got == want
+
+
+def test_cell_search_of_offers(spark, sf001):
+    from offerlens.operators import recommend as rec
+    from offerlens.operators import requests as req
+    from offerlens.operators.offers import load_offer_table
+    t = Tables(spark, sf001)
+    resolved = req.resolve_requests(t.requests)
+    table = load_offer_table(t.offers)
+    exact = rec.search_offers(resolved, table).toPandas()
+    cells_ = rec.search_offers(resolved, table, method="cells").toPandas()
+    assert set(cells_["query_id"]) <= set(exact["query_id"])
+    assert (cells_.groupby("query_id")["rank"].max() <= 10).all()
+    truth = exact.groupby("query_id")["offer_id"].apply(set)
+    found = cells_.groupby("query_id")["offer_id"].apply(set)
+    recall = np.mean([len(truth[q] & found.get(q, set())) / len(truth[q]) for q in truth.index])
+    assert recall > 0.5
+    with pytest.raises(ValueError):
+        rec.text_hits(resolved, table, 10, method="nearest")
