@@ -86,3 +86,19 @@ def test_generator_records_errors(spark):
     out = rec.generate_recommendations(prompts, rec.PandasGenerator(echo_loader)).collect()
     assert sorted((r.prompt, r.text, r.error) for r in out) == [("p1", "P1", None),
                                                                 ("p2", "P2", None)]
+
+
+def test_generator_called_once_per_distinct_prompt(spark):
+    prompts = spark.createDataFrame([(i, f"p{i % 3}") for i in range(30)],
+                                    "query_id long, prompt string")
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting_loader():
+        def generate(batch):
+            calls.add(len(batch))
+            return [p + "!" for p in batch]
+        return generate
+
+    out = rec.generate_recommendations(prompts, rec.PandasGenerator(counting_loader)).collect()
+    assert sorted(r.text for r in out) == ["p0!", "p1!", "p2!"]
+    assert calls.value == 3
