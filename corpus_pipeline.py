@@ -19,7 +19,7 @@ from offerlens.session import table_path
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop what the fixed checks or the learned rules reject."""
     rules = quality.learn_rules(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    return quality.judge(docs, rules).where("kept").select(*docs.columns)
+    return quality.judge(docs, rules).where("judged.kept").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

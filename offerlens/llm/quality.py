@@ -18,18 +18,24 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.tables import WORD, let, stored
 
-#: What the rules may test; each is a ratio, so long and short texts compare.
+#: What the rules may test: counts per word, so that long and short texts compare, and the length.
 FEATURES = {
-    "letters_per_word": "try_divide(word_chars, n_words)",
-    "symbols_per_word": "try_divide(n_symbols, n_words)",
-    "marks_per_word": "try_divide(n_marks, n_words)",
-    "capitals_per_word": "try_divide(n_capitals, n_words)",
-    "repeat_share": "try_divide(n_repeat_words, n_words)",
-    "repeated_lines_per_word": "try_divide(n_dup_lines, n_words)",
-    "words": "double(n_words)",
+    "letters_per_word": "word_chars",
+    "symbols_per_word": "n_symbols",
+    "marks_per_word": "n_marks",
+    "capitals_per_word": "n_capitals",
+    "repeat_share": "n_repeat_words",
+    "repeated_lines_per_word": "n_dup_lines",
+    "words": None,
 }
 
 
+def _feature(name: str, counts: Column) -> Column:
+    count = FEATURES[name]
+    words = counts["n_words"]
+    return F.try_divide(counts[count], words) if count else words.cast("double")
+
+
 def _repeat_words(words: Column) -> Column:
     """Number of words that stand in a three-word window found more than once."""
     def covered(windows: Column) -> Column:
@@ -45,32 +51,28 @@ def _repeat_words(words: Column) -> Column:
         F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0)))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_marks and n_capitals.
+def text_counts(text: Column) -> Column:
+    """n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_marks and n_capitals as a struct.
 
-    Whole texts are read; a null text counts as empty.  Columns of these names
-    in ``docs`` are replaced.
+    Whole texts are read; a null text counts as empty.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counted = docs.withColumn("_words", let(words, lambda w: F.struct(
-        F.size(w).alias("n"), F.char_length(F.array_join(w, "")).alias("chars"),
-        _repeat_words(w).alias("repeats"))))
-    return counted.withColumns({
-        "n_words": F.col("_words.n").cast("long"),
-        "word_chars": F.col("_words.chars").cast("long"),
-        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
-        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": F.col("_words.repeats").cast("long"),
-        "n_marks": F.regexp_count(text, F.lit(r"[!-/:-@\[-`{-~]")).cast("long"),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long"),
-    }).drop("_words")
-
-
-def base_failed() -> Column:
+    return let(words, lambda w: F.struct(*(value.cast("long").alias(name) for name, value in {
+        "n_words": F.size(w),
+        "word_chars": F.char_length(F.array_join(w, "")),
+        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
+        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_repeat_words": _repeat_words(w),
+        "n_marks": F.regexp_count(text, F.lit(r"[!-/:-@\[-`{-~]")),
+        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+    }.items())))
+
+
+def base_failed(counts: Column) -> Column:
     """Too short, or more than half of the words in repeated windows."""
-    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (counts["n_words"] < 50) | (100 * counts["n_repeat_words"] > 50 * counts["n_words"])
 
 
 @dataclass(frozen=True)
@@ -81,8 +83,8 @@ class Test:
     above: bool
     threshold: float
 
-    def column(self) -> Column:
-        value = F.expr(FEATURES[self.feature])
+    def holds(self, counts: Column) -> Column:
+        value = _feature(self.feature, counts)
         return value > self.threshold if self.above else value <= self.threshold
 
     def __str__(self) -> str:
@@ -92,10 +94,10 @@ class Test:
 Rule = tuple[Test, ...]
 
 
-def _all(tests: Rule) -> Column:
+def _all(tests: Rule, counts: Column) -> Column:
     held = F.lit(True)
     for test in tests:
-        held = held & F.coalesce(test.column(), F.lit(False))
+        held = held & F.coalesce(test.holds(counts), F.lit(False))
     return held
 
 
@@ -106,7 +108,7 @@ def _best_test(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Test | No
     bin, a few for each feature, are all that reaches the driver.
     """
     def bin_of(name: str) -> Column:
-        value = F.expr(FEATURES[name])
+        value = _feature(name, F.col("counts"))
         return F.size(F.filter(F.array(*map(F.lit, cuts[name])), lambda cut: value > cut))
 
     bins = [F.struct(F.lit(name).alias("name"), bin_of(name).alias("bin"))
@@ -143,11 +145,13 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
         F.col("doc_id").alias("_labelled"), (F.col("quality") == 0).cast("int").alias("poor")) \
         .orderBy(F.xxhash64("_labelled"), "poor").limit(max_labelled)
     known = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_labelled"))
-    rows = stored(text_statistics(known).where(~base_failed()).withColumn(
-        "grow", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(3)) > 0).drop("text"), "labelled")
+    counts = F.col("counts")
+    rows = stored(known.select("poor", text_counts(F.col("text")).alias("counts"), (F.pmod(
+        F.xxhash64("doc_id", F.lit("fold")), F.lit(3)) > 0).alias("grow")), "labelled") \
+        .where(~base_failed(counts))
     shares = [k / 16 for k in range(17)]
-    found = rows.groupBy("poor").agg(*(F.percentile_approx(F.expr(v), shares, 10_000).alias(name)
-                                       for name, v in FEATURES.items())).collect()
+    found = rows.groupBy("poor").agg(*(F.percentile_approx(_feature(name, counts), shares, 10_000)
+                                       .alias(name) for name in FEATURES)).collect()
     seen = {name: sorted({float(v) for r in found for v in r[name] or []}) for name in FEATURES}
     # half way between values, so that a rule keeps its distance from both kinds
     cuts = {name: [(a + b) / 2 for a, b in zip(v, v[1:])] for name, v in seen.items()}
@@ -157,7 +161,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
         left = rows.where(~covered)
         rule: Rule = ()
         while len(rule) < max_tests:
-            test, _ = _best_test(left.where(F.col("grow") & _all(rule)), cuts)
+            test, _ = _best_test(left.where(F.col("grow") & _all(rule, counts)), cuts)
             if test is None:
                 break
             rule += (test,)
@@ -167,7 +171,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
         poor, good = F.col("poor"), 1 - F.col("poor")
         ends = range(1, len(rule) + 1)
         sums = left.where(~F.col("grow")).agg(
-            *(F.coalesce(F.sum(F.when(_all(rule[:k]), x)), F.lit(0)) for k in ends
+            *(F.coalesce(F.sum(F.when(_all(rule[:k], counts), x)), F.lit(0)) for k in ends
               for x in (poor, good))).first()
         score = {k: (sums[2 * k - 2] + 1) / (sums[2 * k - 2] + sums[2 * k - 1] + 2) for k in ends}
         k = max(ends, key=lambda k: (round(score[k], 3), -k))
@@ -175,20 +179,27 @@ def learn_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
         if poor_seen < min_covered or poor_seen < min_precision * (poor_seen + good_seen):
             break
         rules.append(rule[:k])
-        covered = covered | _all(rule[:k])
+        covered = covered | _all(rule[:k], counts)
     return rules
 
 
-def deciding_rule(rules: list[Rule]) -> Column:
+def deciding_rule(rules: list[Rule], counts: Column) -> Column:
     """The first rule that holds, as text, or null where the document is to be kept."""
     decided = F.lit(None).cast("string")
     for rule in reversed(rules):
-        decided = F.when(_all(rule), F.lit(" and ".join(map(str, rule)))).otherwise(decided)
+        decided = F.when(_all(rule, counts), F.lit(" and ".join(map(str, rule)))).otherwise(decided)
     return decided
 
 
 def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Add the text statistics, base_failed, rejected_by and kept to ``docs``."""
-    return text_statistics(docs).withColumn("base_failed", base_failed()).withColumn(
-        "rejected_by", F.when(~F.col("base_failed"), deciding_rule(rules))).withColumn(
-        "kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
+    """Add ``judged`` to ``docs``: the text's counts, base_failed, rejected_by and kept.
+
+    One expression yields them all, so a filter on ``judged.kept`` reads the text once.
+    """
+    def decide(counts: Column) -> Column:
+        failed, rule = base_failed(counts), deciding_rule(rules, counts)
+        return F.struct(counts.alias("counts"), failed.alias("base_failed"),
+                        F.when(~failed, rule).alias("rejected_by"),
+                        (~failed & rule.isNull()).alias("kept"))
+
+    return docs.withColumn("judged", let(text_counts(F.col("text")), decide))
