@@ -151,11 +151,17 @@ def train_model(texts: DataFrame, counts: DataFrame, vocabulary: int = 200_000,
                 rate: float = 0.1) -> Model:
     """Train on all of ``texts`` (text binary), whose ``token_counts`` are ``counts``.
 
-    ``vocabulary`` bounds the listed words, which go to the driver and every task;
-    the other words keep their exact counts in ``counts``.
+    ``vocabulary`` bounds the listed words, the most frequent ones, which go to the
+    driver and every task; the other words keep their exact counts in ``counts``.
     """
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()
+    # words by eighths of a doubling of their count; the driver gets whole steps, most frequent first
+    steps = counts.groupBy((F.log2("n") * 8).cast("int").alias("step")).count() \
+        .orderBy(F.desc("step")).collect()
+    sizes = np.cumsum([r["count"] for r in steps])
+    listed = [r["step"] for r, size in zip(steps, sizes) if size <= vocabulary]
+    top = counts.where((F.log2("n") * 8).cast("int") >= listed[-1]).collect() if listed else []
+    top.sort(key=lambda r: (-r["n"], bytes(r["word"])))
     model = Model({bytes(r["word"]): k for k, r in enumerate(top)},
                   np.array([r["n"] for r in top], np.int64), total, distinct)
     for _ in range(rounds):
