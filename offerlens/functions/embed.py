@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offerlens.functions.models import loaded, model_key
 from offerlens.functions.text import TOKEN_PATTERN, tokens
 
 VECTOR_TYPE = T.ArrayType(T.FloatType())
@@ -97,9 +98,6 @@ class LexicalEmbedder(Embedder):
         return staged.mapInArrow(_dense_batches(bucket_col, out, self.dim), schema)
 
 
-_MODEL_CACHE: dict[str, object] = {}
-
-
 class PandasEmbedder(Embedder):
     """Runs a caller's model on the executors.
 
@@ -112,19 +110,17 @@ class PandasEmbedder(Embedder):
         self.load, self.name, self.dim = load, name, dim
 
     def embed(self, df: DataFrame, text: str, out: str) -> DataFrame:
-        load, key, dim = self.load, f"embedder:{self.name}", self.dim
+        load, key, dim, name = self.load, model_key(self.load), self.dim, self.name
 
         @F.pandas_udf(VECTOR_TYPE)
         def run(texts: pd.Series) -> pd.Series:
-            model = _MODEL_CACHE.get(key)
-            if model is None:
-                model = _MODEL_CACHE[key] = load()
+            model = loaded(key, load)
             mask = texts.notna().to_numpy()
             result = [None] * len(texts)
             if mask.any():
                 vecs = np.asarray(model(list(texts[mask])), dtype=np.float32)
                 if vecs.ndim != 2 or vecs.shape[1] != dim:
-                    raise ValueError(f"embedder {key} returned shape {vecs.shape}, "
+                    raise ValueError(f"embedder {name} returned shape {vecs.shape}, "
                                      f"expected (n, {dim})")
                 for pos, vec in zip(np.nonzero(mask)[0], vecs):
                     result[pos] = vec

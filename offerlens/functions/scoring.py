@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offerlens.functions.models import loaded, model_key
 from offerlens.functions.text import TOKEN_PATTERN, tokens
 
 
@@ -53,9 +54,6 @@ class TokenOverlapScorer(LabelScorer):
         return df.withColumn(out, self.weight_column(text, labels))
 
 
-_MODEL_CACHE: dict[str, object] = {}
-
-
 class PandasLabelScorer(LabelScorer):
     """Runs a caller's scoring model on the executors.
 
@@ -70,14 +68,11 @@ class PandasLabelScorer(LabelScorer):
         self.load, self.name = load, name
 
     def weights(self, df: DataFrame, text: str, labels: str, out: str) -> DataFrame:
-        load, key = self.load, f"scorer:{self.name}"
+        load, key = self.load, model_key(self.load)
 
         @F.pandas_udf(T.ArrayType(T.DoubleType()))
         def score(texts: pd.Series, label_lists: pd.Series) -> pd.Series:
-            model = _MODEL_CACHE.get(key)
-            if model is None:
-                model = _MODEL_CACHE[key] = load()
-            result = model(list(texts), [list(x) for x in label_lists])
+            result = loaded(key, load)(list(texts), [list(x) for x in label_lists])
             return pd.Series([[float(w) for w in row] for row in result])
 
         return df.withColumn(out, score(F.col(text), F.col(labels)))

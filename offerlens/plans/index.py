@@ -210,7 +210,7 @@ def generate_recommendations(spark: SparkSession, tables_dir: str, out_dir: str
     """
     t = Tables(spark, tables_dir)
     hits = srch.vector_topk(t.request_vectors, t.index_snapshot)
-    prompts = srch.render_prompts(srch.request_categories(hits, t.index_snapshot))
+    prompts = rec.prompts_for(srch.request_categories(hits, t.index_snapshot))
     path = out_dir or work_path(spark, "generated")
     rec.generate_recommendations(prompts, generator).write.mode("errorifexists").parquet(path)
     generated = spark.read.parquet(path)

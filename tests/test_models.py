@@ -68,8 +68,11 @@ def test_model_scorer_only_changes_brand_labels(spark, sf0001):
         assert r.categories and set(r.categories) <= cands[r.offer]
 
 
+PROMPTS = "query_id long, prompt string, categories array<string>"
+
+
 def test_generator_records_errors(spark):
-    prompts = spark.createDataFrame([(1, "p1"), (2, "p2"), (3, "p1")], "query_id long, prompt string")
+    prompts = spark.createDataFrame([(1, "p1", []), (2, "p2", []), (3, "p1", [])], PROMPTS)
 
     def failing_loader():
         def generate(batch):
@@ -89,8 +92,7 @@ def test_generator_records_errors(spark):
 
 
 def test_generator_called_once_per_distinct_prompt(spark):
-    prompts = spark.createDataFrame([(i, f"p{i % 3}") for i in range(30)],
-                                    "query_id long, prompt string")
+    prompts = spark.createDataFrame([(i, f"p{i % 3}", []) for i in range(30)], PROMPTS)
     calls = spark.sparkContext.accumulator(0)
 
     def counting_loader():
@@ -102,3 +104,41 @@ def test_generator_called_once_per_distinct_prompt(spark):
     out = rec.generate_recommendations(prompts, rec.PandasGenerator(counting_loader)).collect()
     assert sorted(r.text for r in out) == ["p0!", "p1!", "p2!"]
     assert calls.value == 3
+
+
+def test_one_failing_prompt_leaves_the_others_answered(spark):
+    prompts = spark.createDataFrame([(i, f"p{i}", []) for i in range(6)], PROMPTS).coalesce(1)
+
+    def loader():
+        def generate(batch):
+            if "p3" in batch:
+                raise ValueError("refused")
+            return [p + "!" for p in batch]
+        return generate
+
+    out = {r.prompt: (r.text, r.error) for r in
+           rec.generate_recommendations(prompts, rec.PandasGenerator(loader)).collect()}
+    assert out.pop("p3") == (None, "ValueError: refused")
+    assert out == {f"p{i}": (f"p{i}!", None) for i in (0, 1, 2, 4, 5)}
+
+
+def test_category_names_with_commas_stay_whole(spark):
+    prompts = rec.prompts_for(spark.createDataFrame(
+        [(1, ["Oats, Granola, & Bars", "Tea"])], "query_id long, categories array<string>"))
+    text = rec.generate_recommendations(prompts).first()["text"]
+    assert [line.split(":")[0] for line in text.split("\n")] == ["- Oats, Granola, & Bars", "- Tea"]
+
+
+def test_model_loads_once_per_worker(spark):
+    loads = spark.sparkContext.accumulator(0)
+
+    def loader():
+        loads.add(1)
+        return lambda texts: np.zeros((len(texts), 4))
+
+    embedder = PandasEmbedder(loader, "counted", 4)
+    texts = spark.range(64).selectExpr("string(id) as text").repartition(64)
+    for _ in range(2):
+        embedder.embed(texts, "text", "v").collect()
+    # 128 tasks ran on at most a few workers per core
+    assert 1 <= loads.value <= 24
