@@ -16,7 +16,9 @@ from __future__ import annotations
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +31,8 @@ from offerlens.llm.task_files import new_file, open_folder
 
 MASK = 0xA282EAD8
 INDEX = "part int, file string, offset long, length long, n_tokens long"
-#: White space other than blank and newline, standing before one of these.
-MIXED_SPACE = re.compile(
-    r"[\t\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000][ \n]")
-SEGMENT = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+#: Two white-space characters in a row; only Unicode's white space is meant.
+SPACE_RUN = re.compile(r"[^\S\x1c-\x1f][^\S\x1c-\x1f]")
 
 
 def masked(data: bytes) -> int:
@@ -61,29 +61,39 @@ class SegmentEncoder(dict):
     """Encode texts through the tokenizer, remembering what each word encodes to.
 
     A byte-level tokenizer never joins a word with the white space after it, so a
-    text encodes to the ids of its segments (white space, then a word) in turn.
-    The memory is emptied when it is full; that costs time only.
+    text whose words are parted by single characters encodes to the ids of its
+    segments in turn: a word with the blank or newline before it.  Other texts are
+    encoded whole.  The memory is emptied when it is full; that costs time only.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, remember: int = 400_000):
+    def __init__(self, tokenizer_file: str, end_id: int, remember: int = 1_000_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.end, self.remember = np.array([end_id], np.uint32), remember
+        self.end, self.remember = np.uint32(end_id).tobytes(), remember
         self.width = 2 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
-    def __missing__(self, segment: str) -> list[int]:
-        ids = self[segment] = self.tokenizer.encode(segment, add_special_tokens=False).ids
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, segment: str) -> bytes:
+        """Keys are words as split at blanks, so the blank before them is put back."""
+        ids = self[segment] = self.whole(segment if segment[:1] == "\n" else " " + segment)
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of the whole text and the end id."""
-        if MIXED_SPACE.search(text):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        else:
-            if len(self) > self.remember:
-                self.clear()
-            ids = [i for segment in SEGMENT.findall(text) for i in self[segment]]
-        return np.concatenate([np.array(ids, np.uint32), self.end])
+        if SPACE_RUN.search(text) or text[-1:] in (" ", "\n"):
+            return np.frombuffer(self.whole(text) + self.end, "<u4")
+        if len(self) > self.remember:
+            self.clear()
+        first, *rest = text.replace("\n", " \n").split(" ")
+        return np.frombuffer(b"".join([self.whole(first), *map(self.__getitem__, rest), self.end]), "<u4")
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_file: str, end_id: int) -> SegmentEncoder:
+    """One encoder for all tasks that a Python worker runs in turn."""
+    return SegmentEncoder(tokenizer_file, end_id)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -94,7 +104,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     reachable from every executor.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = SegmentEncoder(tokenizer_file, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, at = worker_encoder(tokenizer_file, end_id), TaskContext.get().partitionId(), 0
         kind = np.dtype(f"<u{encoder.width}")
         with new_file(folder, ".tokens") as (name, stream):
             for batch in batches:
