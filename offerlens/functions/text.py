@@ -59,14 +59,6 @@ def tokens(text, pattern: str = TOKEN_PATTERN) -> Column:
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(pattern), 0)
 
 
-def normalised_text(text) -> Column:
-    """NFKC-normalised, lower-cased, trimmed text with inner white space
-    runs collapsed to one space."""
-    t = F.lower(F.unicode_normalize(_col(text), F.lit("NFKC")))
-    t = F.regexp_replace(t, r"(?U)\s+", " ")
-    return F.regexp_replace(t, r"^ | $", "")
-
-
 def format_category_set(categories) -> Column:
     """Write a category list as set text: ``{'A', 'B'}``.
 

@@ -1,10 +1,9 @@
 """Partition index vectors into cells and search only the nearest cells.
 
-``vector_cells`` runs MLlib k-means (distributed, seeded) and then Lloyd
-iterations until the assignment is stable: every vector sits in the cell
-whose centroid, the mean of the cell's members, is nearest.  Only the
-centroids (at most ``cells`` x width values) travel to the driver and back
-as a broadcast.
+``assign_cells`` runs MLlib k-means over all vectors.  Run until it settles, every
+vector sits in the cell whose centroid, the mean of the cell's members, is
+nearest; a search needs no settled cells, so there a few iterations do.  Only the
+centroids (at most ``cells`` x width values) travel to the driver and back.
 
 ``approx_topk`` is an inverted-file search: each probe is sent to its
 ``nprobe`` nearest cells, candidates stay in their one cell, and the two are
@@ -21,7 +20,6 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,78 +29,43 @@ from offerlens.operators.vector_search import (
 from offerlens.session import checkpoint_root
 
 DEFAULT_CELLS = 64
-DEFAULT_NPROBE = 40
+DEFAULT_NPROBE = 48
 KMEANS_SEED = 17
-# k-means only seeds the cells; Lloyd rounds over all vectors settle them.
-KMEANS_ITERATIONS = 30
-KMEANS_TOLERANCE = 1e-9
-MAX_LLOYD_ROUNDS = 100
-# Vectors k-means trains its centres on (a seeded sample beyond this).
-TRAIN_ROWS = 256 * DEFAULT_CELLS
-
-
-def _centroids(assigned: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(cell ids, centroid matrix, sizes)`` of an assignment (small: one row per cell)."""
-    rows = (assigned.groupBy("cell")
-            .agg(Summarizer.mean(F.col("features")).alias("c"),
-                 F.count(F.lit(1)).alias("n"))
-            .orderBy("cell").collect())
-    ids = np.array([r["cell"] for r in rows], dtype=np.int64)
-    mat = np.array([r["c"].toArray() for r in rows], dtype=np.float64)
-    sizes = np.array([r["n"] for r in rows], dtype=np.int64)
-    return ids, mat, sizes
-
-
-def _nearest_cell(ids: np.ndarray, centroids: np.ndarray):
-    cn = np.einsum("ij,ij->i", centroids, centroids)
-
-    @F.pandas_udf(T.IntegerType())
-    def nearest(vectors: pd.Series) -> pd.Series:
-        x = np.stack(vectors.to_numpy()).astype(np.float64)
-        d = cn[None, :] - 2.0 * (x @ centroids.T)
-        return pd.Series(ids[np.argmin(d, axis=1)].astype(np.int32))
-    return nearest
+# Iterations that give good cells for a search.
+SEARCH_ITERATIONS = 20
+# Iterations after which cells that must settle count as failed.
+SETTLE_ITERATIONS = 2000
+# Cells are settled when no centroid moves further than this.
+SETTLED_MOVE = 1e-9
 
 
 def assign_cells(vectors: DataFrame, cells: int = DEFAULT_CELLS, seed: int = KMEANS_SEED,
-                 max_rounds: int = MAX_LLOYD_ROUNDS, train_rows: int = TRAIN_ROWS,
-                 max_iter: int = KMEANS_ITERATIONS, tol: float = KMEANS_TOLERANCE
+                 settled: bool = False, max_iter: int | None = None
                  ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """``(offer_id, embedding, cell)`` plus the cell ids and centroids.
 
-    k-means gives a first partition; Lloyd rounds then recompute member
-    means and reassign until no vector moves, so the assignment is
-    consistent with its own centroids.  Each round is checkpointed, so the
-    lineage stays one round long.
+    With ``settled``, k-means runs until no centroid moves, and raises an error if
+    ``max_iter`` iterations are not enough.  No vectors give no cells.
     """
     checkpoint_root(vectors.sparkSession)
     data = vectors.select("offer_id", "embedding",
                           array_to_vector(F.col("embedding")).alias("features"))
-    n = data.count()
-    # k-means needs at least k distinct points; only tiny inputs can lack them
-    distinct = data.select("embedding").distinct().count() if n <= 16 * cells else n
-    k = max(1, min(cells, distinct))
-    # centres are trained on a bounded, seeded sample; the Lloyd rounds
-    # below then settle the assignment over every vector
-    train = data if n <= train_rows else data.sample(fraction=train_rows / n, seed=seed)
-    try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                       predictionCol="cell").fit(train)
-    except Exception:
-        # k-means|| can fail to seed k centres on tiny, repetitive inputs
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                       predictionCol="cell", initMode="random").fit(train)
-    assigned = model.transform(data).withColumn("cell", F.col("cell").cast("int")).checkpoint()
-    ids, centroids, _ = _centroids(assigned)
-    for _ in range(max_rounds):
-        moved = assigned.withColumn("next", _nearest_cell(ids, centroids)(F.col("embedding")))
-        moved = moved.checkpoint()
-        changed = moved.where(F.col("next") != F.col("cell")).limit(1).count()
-        assigned = moved.drop("cell").withColumnRenamed("next", "cell")
-        ids, centroids, _ = _centroids(assigned)
-        if not changed:
-            break
-    return assigned.select("offer_id", "embedding", "cell"), ids, centroids
+    distinct = data.select(F.xxhash64("embedding")).distinct().count()
+    if not distinct:
+        none = vectors.select("offer_id", "embedding", F.lit(0).alias("cell"))
+        return none, np.zeros(0, np.int64), np.zeros((0, 1))
+    limit = max_iter or (SETTLE_ITERATIONS if settled else SEARCH_ITERATIONS)
+    # equal vectors count by weight, so the starting centroids all differ
+    weighted = data.groupBy("embedding").agg(F.count("*").cast("double").alias("copies")) \
+        .withColumn("features", array_to_vector("embedding"))
+    model = KMeans(k=min(cells, distinct), seed=seed, maxIter=limit, tol=SETTLED_MOVE,
+                   initMode="random", weightCol="copies", featuresCol="features",
+                   predictionCol="cell").fit(weighted)
+    if settled and model.summary.numIter >= limit:
+        raise RuntimeError(f"cells still move after {limit} iterations")
+    centroids = np.array(model.clusterCenters(), dtype=np.float64)
+    assigned = model.transform(data).select("offer_id", "embedding", F.col("cell").cast("int"))
+    return assigned.checkpoint(), np.arange(len(centroids)), centroids
 
 
 def _probe_cells(ids: np.ndarray, centroids: np.ndarray, nprobe: int):
@@ -144,4 +107,3 @@ def approx_topk(probes: DataFrame, assigned: DataFrame, ids: np.ndarray,
     scored = grouped_topk(p, c, ["cell", "sub"], k, DOT, pid_type, "string")
     return merge_topk(scored, k, DOT).select(
         F.col("pid").alias(probe_id), "rank", F.col("cid").alias("offer_id"), "score")
-

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions.text import filled_retailer, offer_id, too_long
+from offerlens.functions.text import filled_retailer, is_blank_or_null, offer_id, too_long
+from offerlens.operators.requests import utc_day
 
 # Leading or trailing white space.
 EDGE_SPACE = r"(?U)^\s|\s$"
@@ -115,6 +116,24 @@ def brand_variants(brand_category: DataFrame, offers: DataFrame) -> DataFrame:
             .select("brand_key", "brand", "link_rows", "offer_rows"))
 
 
+def feed_brand_drift(feed: DataFrame, brand_category: DataFrame) -> DataFrame:
+    """Per brand and UTC day of arrival, feed offers whose brand differs from its link form.
+
+    The link form is the way most of a brand's links write it.  The feed is
+    counted per written form before the join, so a hot brand is a few rows there.
+    """
+    forms = (brand_category.where("brand is not null").groupBy("brand").agg(F.count("*").alias("n"))
+             .groupBy(brand_key().alias("brand_key"))
+             .agg(F.min(F.struct(-F.col("n"), "brand"))["brand"].alias("link_form")))
+    written = (feed.dropDuplicates(["event_id"]).where(~is_blank_or_null("offer") & F.col("brand").isNotNull())
+               .groupBy("brand", utc_day("arrived_at").alias("day")).agg(F.count("*").alias("n"))
+               .withColumn("brand_key", brand_key()))
+    return (written.join(forms, "brand_key").groupBy("brand_key", "day", "link_form")
+            .agg(F.sum("n").alias("offers"),
+                 F.sum(F.when(F.col("brand") != F.col("link_form"), F.col("n")).otherwise(0)).alias("drifted"))
+            .select("brand_key", "day", "link_form", "offers", "drifted"))
+
+
 def retailer_summary(offers: DataFrame) -> DataFrame:
     """Per filled retailer: rows, distinct texts, store-wide rows, brands, long rows.
 

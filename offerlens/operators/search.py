@@ -26,6 +26,9 @@ UNIT_TOLERANCE = 0.01
 # Categories searched by default when filtering.
 DEFAULT_WANTED = ("Craft Beer", "Spiked Seltzer", "Whiskey")
 
+# Taxonomy branch searched by default.
+DEFAULT_BRANCH = "Snack Aisle"
+
 PROMPT_HEAD = "Given these categories of items:"
 PROMPT_TAIL = ("Recommend items to buy in each category and where to find them. "
                "For each category give a bulleted entry with its name, a "
@@ -106,6 +109,18 @@ def filtered_topk(request_vectors: DataFrame, index: DataFrame,
                         cands.select("offer_id", "embedding"), k, DOT)
 
 
+def branch_topk(request_vectors: DataFrame, index: DataFrame, branch: DataFrame,
+                k: int = DEFAULT_K, dim: int = INDEX_DIM) -> DataFrame:
+    """Top-k among index rows with a category in ``branch`` (category), and which ones match."""
+    matched = (parse_categories(index).select("offer_id", F.explode("categories").alias("category"))
+               .join(branch, "category").groupBy("offer_id")
+               .agg(F.array_sort(F.collect_set("category")).alias("matched")))
+    cands = valid_rows(index, dim).join(matched, "offer_id", "left_semi")
+    hits = blocked_topk(valid_rows(request_vectors, dim).select("query_id", "embedding"),
+                        cands.select("offer_id", "embedding"), k, DOT)
+    return hits.join(matched, "offer_id").select("query_id", "rank", "offer_id", "score", "matched")
+
+
 def vector_neighbors(index: DataFrame, k: int = DEFAULT_K, dim: int = INDEX_DIM) -> DataFrame:
     """Each valid vector's k most similar other vectors (dot product)."""
     v = valid_rows(index, dim).select("offer_id", "embedding")

@@ -8,9 +8,11 @@ common table expression, which Spark plans and iterates itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens.functions.text import tokens
+
 _ANCESTORS_SQL = """
 WITH RECURSIVE edges AS (
   SELECT category_id, product_category AS name, is_child_category_to AS parent
@@ -41,6 +43,50 @@ def category_ancestors(spark: SparkSession, categories: DataFrame) -> DataFrame:
     return spark.sql(_ANCESTORS_SQL, categories=categories)
 
 
+def category_branch(spark: SparkSession, categories: DataFrame, root: str) -> DataFrame:
+    """``(category)``: the root's name and the names of all rows below it."""
+    below = category_ancestors(spark, categories).where(F.col("ancestor") == root)
+    return (categories.join(below, "category_id", "left_semi")
+            .select(F.col("product_category").alias("category"))
+            .unionByName(spark.range(1).select(F.lit(root).alias("category"))).distinct())
+
+
+def name_trigrams(name: str) -> Column:
+    """Distinct trigrams of a name's tokens, each with two blanks before and one after it."""
+    def runs(token: Column) -> Column:
+        padded = F.concat(F.lit("  "), token, F.lit(" "))
+        return F.transform(F.sequence(F.lit(1), F.length(token) + 1),
+                           lambda at: F.substring(padded, at, F.lit(3)))
+    return F.array_distinct(F.flatten(F.transform(tokens(name), runs)))
+
+
+def category_name_suggestions(brand_category: DataFrame, categories: DataFrame) -> DataFrame:
+    """The most similar taxonomy name for each brand link whose category is unknown.
+
+    Each distinct name is compared once, and only with names that share a
+    trigram; similarity is the Jaccard overlap of the two trigram sets.
+    """
+    known = categories.where("product_category is not null").groupBy(
+        F.col("product_category").alias("suggestion")).agg(F.max_by("category_id", "seq").alias("category_id"))
+    links = brand_category.where("brand_category is not null").join(
+        known, F.col("brand_category") == F.col("suggestion"), "left_anti")
+
+    def by_trigram(names: DataFrame, name: str, size: str) -> DataFrame:
+        grams = names.select(name, name_trigrams(name).alias("grams"))
+        return grams.select(name, F.size("grams").alias(size), F.explode("grams").alias("gram"))
+
+    shared = (by_trigram(links.select("brand_category").distinct(), "brand_category", "own")
+              .join(by_trigram(known, "suggestion", "other"), "gram")
+              .groupBy("brand_category", "suggestion", "own", "other").agg(F.count("*").alias("both")))
+    similarity = F.col("both") / (F.col("own") + F.col("other") - F.col("both"))
+    best = shared.groupBy("brand_category").agg(F.min(F.struct(
+        (-similarity).alias("less"), "suggestion")).alias("best")).select(
+        "brand_category", "best.suggestion", (-F.col("best.less")).alias("similarity"))
+    return (links.join(best, "brand_category", "left").join(known, "suggestion", "left")
+            .select("seq", "brand", "brand_category", "suggestion", "category_id",
+                    F.coalesce("similarity", F.lit(0.0)).alias("similarity")))
+
+
 def category_offer_rollup(spark: SparkSession, processed: DataFrame,
                           categories: DataFrame) -> DataFrame:
     """Distinct offers per category name, counting descendants' offers.

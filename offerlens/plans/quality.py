@@ -35,6 +35,18 @@ def brand_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.brand_variants(t.brand_category, t.offers)
 
 
+def feed_brand_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed offers per brand and day whose brand is not written as in its links."""
+    t = Tables(spark, tables_dir)
+    return q.feed_brand_drift(t.offer_feed, t.brand_category)
+
+
+def category_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The closest taxonomy name for each brand link with an unknown category."""
+    t = Tables(spark, tables_dir)
+    return tax.category_name_suggestions(t.brand_category, t.categories)
+
+
 def retailer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offer profile per retailer."""
     return q.retailer_summary(Tables(spark, tables_dir).offers)

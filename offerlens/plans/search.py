@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlens.operators import clicks
 from offerlens.operators import search as srch
+from offerlens.operators.offers import load_offer_table
+from offerlens.operators.taxonomy import category_branch
 from offerlens.sources.tables import Tables
 
 
@@ -86,7 +89,7 @@ def vector_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     from offerlens.operators import cells
     t = Tables(spark, tables_dir)
     assigned, _, _ = cells.assign_cells(srch.valid_rows(t.index_snapshot).select(
-        "offer_id", "embedding"))
+        "offer_id", "embedding"), settled=True)
     return assigned.select("offer_id", "cell")
 
 
@@ -106,3 +109,16 @@ def category_demand_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = srch.vector_topk(t.request_vectors, t.index_snapshot)
     return srch.category_demand_daily(srch.request_categories(hits, t.index_snapshot),
                                       t.requests)
+
+
+def offer_category_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-10 index rows per request vector within one branch of the taxonomy."""
+    t = Tables(spark, tables_dir)
+    branch = category_branch(spark, t.categories, srch.DEFAULT_BRANCH)
+    return srch.branch_topk(t.request_vectors, t.index_snapshot, branch)
+
+
+def search_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall and NDCG per day of searched and of reranked offers, judged by clicks."""
+    t = Tables(spark, tables_dir)
+    return clicks.search_quality_daily(t.requests, load_offer_table(t.offers), t.opened_offers)

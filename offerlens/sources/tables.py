@@ -37,6 +37,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "requests": _schema(("query_id", _L), ("session_id", _L), ("asked_at", _TS),
                         ("logged_at", _TS), ("query", _S), ("preset", _S),
                         ("k", _I)),
+    # offers that users opened after a request
+    "opened_offers": _schema(("click_id", _L), ("query_id", _L), ("offer_id", _S),
+                             ("clicked_at", _TS)),
     # an export of the vector index
     "index_snapshot": _schema(("offer_id", _S), ("embedding", _VEC),
                               ("categories", _S), ("upserted_at", _TS)),

@@ -54,7 +54,7 @@ def test_neighbors_exclude_self(spark, sf001):
 def test_cells_law_and_full_probe(spark, sf001, index_tables):
     requests, index = index_tables
     vectors = srch.valid_rows(index).select("offer_id", "embedding")
-    assigned, ids, centroids = cells.assign_cells(vectors)
+    assigned, ids, centroids = cells.assign_cells(vectors, settled=True)
     pdf = assigned.toPandas()
     x = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
     labels = pdf["cell"].to_numpy()
