@@ -129,3 +129,16 @@ def test_stringify_columns_keeps_nulls(spark):
     from offerlens.functions.text import stringify_columns
     df = spark.createDataFrame([(1, None, 2.5)], "a long, b string, c double")
     assert tuple(stringify_columns(df).first()) == ("1", None, "2.5")
+
+
+def test_failed_vector_write_does_not_block_the_next(spark, tmp_path):
+    table = VectorTable(spark, str(tmp_path / "vectors"))
+    table.create_if_absent(2, "dotproduct", "test")
+    schema = "offer_id string, embedding array<float>, categories array<string>"
+    failing = spark.createDataFrame([("a", [1.0, 0.0], [])], schema).withColumn(
+        "offer_id", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        table.load(failing)
+    assert table.version() == 0
+    table.upsert(spark.createDataFrame([("b", [0.0, 1.0], [])], schema))
+    assert [r.offer_id for r in table.read().collect()] == ["b"]
