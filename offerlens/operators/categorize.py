@@ -175,18 +175,19 @@ def offer_label_sets(offers: DataFrame, brand_category: DataFrame,
                      scorer: LabelScorer = DEFAULT_SCORER,
                      threshold: float = LABEL_THRESHOLD) -> DataFrame:
     """Final labels per brand-specific text, with the best-label fallback."""
-    return _label_sets(candidate_labels(offers, brand_category), scorer, threshold).select(
+    return choose_labels(candidate_labels(offers, brand_category), scorer, threshold).select(
         "offer", "labels", "fallback")
 
 
-def _label_sets(cands: DataFrame, scorer: LabelScorer, threshold: float) -> DataFrame:
-    chosen = _choose(cands, scorer, threshold)
+def choose_labels(cands: DataFrame, scorer: LabelScorer, threshold: float) -> DataFrame:
+    """Adds each text's final ``labels`` and whether they are the ``fallback``.
+
+    ``cands`` has ``offer`` and its ``candidates``, which must not be empty.
+    """
     fallback = F.size("confident") == 0
-    return chosen.select(
-        "offer", "first_seq",
-        F.when(fallback, F.array(F.col("best.label"))).otherwise(F.col("confident"))
-        .alias("labels"),
-        fallback.alias("fallback"))
+    return (_choose(cands, scorer, threshold).withColumn("fallback", fallback)
+            .withColumn("labels", F.when(F.col("fallback"), F.array(F.col("best.label")))
+                        .otherwise(F.col("confident"))))
 
 
 def categorize_offers(offers: DataFrame, brand_category: DataFrame,
@@ -209,7 +210,7 @@ def categorize_offers(offers: DataFrame, brand_category: DataFrame,
         cands = candidate_labels(offers, brand_category)
     store = label_generic_offers(offers, brand_category, store_cats).select(
         "offer", "categories", F.lit(1).alias("branch"), "seq")
-    brand = _label_sets(cands, scorer, threshold).select(
+    brand = choose_labels(cands, scorer, threshold).select(
         "offer", F.col("labels").alias("categories"), F.lit(0).alias("branch"),
         F.col("first_seq").alias("seq"))
     ids = text_to_id(offers)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlens.functions.embed import DEFAULT_EMBEDDER, Embedder
-from offerlens.functions.text import format_category_set
+from offerlens.functions.text import format_category_set, parse_category_set
 from offerlens.operators import categorize as cat
 from offerlens.operators import index as idx
 from offerlens.operators import recommend as rec
@@ -74,6 +74,25 @@ def upsert_vectors(spark: SparkSession, tables_dir: str, table_root: str | None
                     F.coalesce("from_batch", F.lit(False)).alias("from_batch")))
 
 
+def vector_table_history(spark: SparkSession, tables_dir: str, table_root: str | None = None,
+                         embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+    """Which ids each refresh of a new vector table inserted, updated or retired.
+
+    The table takes the exported index, then the vectors of current offers, then
+    drops the ids no offer uses any more.  ``VectorTable.history`` reports the
+    same for any vector table.
+    """
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    table = _open_vector_table(spark, table_root or work_path(spark, "vectors"), embedder)
+    batch = idx.build_vectors(_processed(t), embedder).checkpoint()
+    table.load(t.index_snapshot.withColumn("categories", parse_category_set("categories")), "export")
+    table.upsert(batch, "refresh")
+    changes = idx.index_changes(t.index_snapshot, batch)
+    table.remove(changes.where("action = 'retire'"), "retire")
+    return table.history()
+
+
 def index_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids a refresh would insert, update or retire."""
     t = Tables(spark, tables_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import categorize as cat
 from offerlens.operators import offers as off
+from offerlens.operators import recovery
 from offerlens.session import work_path
 from offerlens.sources.tables import Tables
 
@@ -144,3 +145,9 @@ def unmatched_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offer rows that never get categories."""
     t = Tables(spark, tables_dir)
     return cat.unmatched_offers(t.offers, t.brand_category)
+
+
+def recover_unmatched_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories for the offers that categorising leaves out."""
+    t = Tables(spark, tables_dir)
+    return recovery.recover_unmatched_offers(t.offers, t.brand_category, t.categories)
