@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from offerlens.functions.embed import DEFAULT_EMBEDDER, Embedder
 from offerlens.functions.text import format_category_set, parse_category_set
 from offerlens.operators import categorize as cat
+from offerlens.operators import click_model
 from offerlens.operators import index as idx
 from offerlens.operators import recommend as rec
 from offerlens.operators import requests as req
@@ -187,6 +188,14 @@ def rerank_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.rerank_hits(resolved, deep)
 
 
+def learn_rerank(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Later requests' hits in the order learned from earlier clicks."""
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    return click_model.learn_rerank(t.requests, stored_offers(t.offers), t.opened_offers,
+                                    out_dir or work_path(spark, "learn-rerank"))
+
+
 def recommend(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
               embedder: Embedder = DEFAULT_EMBEDDER, generator=None) -> DataFrame:
     """Raw tables to ranked offers and one recommendation per request.
