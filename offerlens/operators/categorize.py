@@ -63,8 +63,13 @@ def retailer_categories(offers: DataFrame, brand_category: DataFrame) -> DataFra
 
 def label_generic_offers(offers: DataFrame, brand_category: DataFrame,
                          store_cats: DataFrame | None = None) -> DataFrame:
-    """Each store-wide offer row with all of its store's categories."""
+    """Each store-wide offer row with all of its store's categories.
+
+    The categories, one row per store, are spread anew before the join: adaptive
+    execution splits a hot store only if both sides are shuffled for the join itself.
+    """
     cats = store_cats if store_cats is not None else retailer_categories(offers, brand_category)
+    cats = cats.repartition("categories")
     return (generic_offers(offers).join(cats, "retailer", "inner")
             .select("offer", "categories", "seq"))
 

@@ -15,6 +15,16 @@ from offerlens.operators import categorize as cat
 from offerlens.sources.tables import Tables
 
 
+# no broadcasts, and partitions of a few kilobytes already count as skewed
+SPLIT_EARLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+}
+
+
 @contextlib.contextmanager
 def settings(spark, values):
     old = {k: spark.conf.get(k, None) for k in values}
@@ -44,15 +54,25 @@ def test_hot_brand_is_split_and_results_hold(spark, sf001):
             [("HOTBRAND", "Water", 10_000_001), ("HOTBRAND", "Dairy", 10_000_002)],
             t.brand_category.schema))
     expected = sorted((tuple(r) for r in cat.specific_brand_join(skewed, links).collect()), key=repr)
-    with settings(spark, {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
-    }):
+    with settings(spark, SPLIT_EARLY):
         joined = cat.specific_brand_join(skewed, links)
         got = sorted((tuple(r) for r in joined.collect()), key=repr)
         plan = joined._jdf.queryExecution().executedPlan().toString()
     assert got == expected
     assert "isSkewJoin=true" in plan or "skew=true" in plan
+
+
+def test_hot_store_is_split_and_results_hold(spark, sf0001):
+    t = Tables(spark, sf0001)
+    hot = t.offers.select(F.concat(F.lit("hot store deal "), "seq").alias("offer"), F.lit("HOTSTORE").alias("retailer"),
+                          F.lit("HOTSTORE").alias("brand"), (F.col("seq") + 10_000_000).alias("seq"))
+    # a split takes whole map outputs, so the hot rows have to come from several tasks
+    offers = t.offers.unionByName(hot.repartition(8))
+    links = t.brand_category.unionByName(
+        spark.createDataFrame([("HOTSTORE", "Water", 10_000_001)], t.brand_category.schema))
+    expected = sorted(map(repr, cat.label_generic_offers(offers, links).collect()))
+    with settings(spark, SPLIT_EARLY):
+        labelled = cat.label_generic_offers(offers, links)
+        assert sorted(map(repr, labelled.collect())) == expected
+        plan = labelled._jdf.queryExecution().executedPlan().toString()
+    assert "isSkewJoin=true" in plan or "skew=true" in plan
