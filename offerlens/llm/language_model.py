@@ -1,15 +1,19 @@
-"""Score texts with a hashed maximum-entropy language model.
-
-The model predicts each word in two steps: its class, by a softmax over hashed
-features of the two words before it (each word, the pair, and the skip over the
-nearer one), and the word within its class, by its share of the class's count.
-Classes hold words of similar frequency; the most frequent words have one each,
-and the last class holds every word outside the listed vocabulary.
-
-Each task runs gradient steps over its part of the training text from shared
-starting weights; the results are averaged per feature, weighted by how often
-each task saw it.  Weights have a fixed size, so what is exchanged per task does
-not depend on the text.
+"""Score texts with a maximum-entropy language model whose weights grow with the text.
+
+The model predicts each word in two steps: its class, by a softmax over features
+of the two words before it (each word, the pair, and the skip over the nearer
+one), and the word within its class, by its share of the class's count.  Frequent
+words are in classes of similar frequency, the most frequent in one each; the
+others share the last class.
+
+A feature has a weight for every class that followed it in training.  Features
+are named by a hash of their words, in a space many times larger than the number
+of words read, so hardly any two share their weights.
+
+Texts are cut into blocks.  Each block is trained on its own from zero weights,
+which are then averaged per feature, weighted by how often each block saw it.
+The weights of all features outgrow any one task: they are summed by range of the
+hash, and every block gets back only those of the features it contains.
 """
 
 from __future__ import annotations
@@ -17,9 +21,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
+from math import ceil, log2
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +36,15 @@ from offerlens.llm.tables import stored
 
 #: Follows the last word of every text; no word is empty.
 END = b""
-CLASSES, BUCKETS, BLOCKS = 64, 1 << 13, 64
+CLASSES = 64
+#: Places per gradient step.
 STEP = 4096
 FLUSH = 1_000_000
+#: Bytes of text in a block, and sightings of features in a range of the weight table.
+BLOCK, RANGE = 4 << 20, 1 << 22
+#: A word is frequent from this share of all words on; that bounds how many are.
+FREQUENT = 1 / 50_000
+WEIGHTS = "seen binary, sizes binary, classes binary, weights binary"
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -58,168 +73,349 @@ def token_counts(texts: DataFrame) -> DataFrame:
 
 
 @dataclass
-class Model:
-    """Listed words with their counts, classes and class weights."""
+class Vocabulary:
+    """Counts and classes of words; ``listed`` holds the most frequent ones with their counts.
+
+    The first ``frequent`` listed words have classes by frequency.  ``rare`` has the
+    number of sightings and of distinct words in each class of the other words.
+    """
 
     listed: dict[bytes, int]
-    counts: np.ndarray
+    frequent: int
+    rare: np.ndarray
     total: int
     distinct: int
     classes: np.ndarray = field(init=False)
-    in_class: np.ndarray = field(init=False)
-    weights: np.ndarray = field(init=False)
+    class_logs: np.ndarray = field(init=False)
+    bias: np.ndarray = field(init=False)
 
     def __post_init__(self):
-        """Class by share of all counts, from frequent to rare; the rest have the last one."""
-        n, mass = len(self.counts), np.cumsum(self.counts) - self.counts / 2
-        last = CLASSES - 1
-        order = np.unique((mass / max(self.total, 1) * last * 1.5).astype(np.int64), return_inverse=True)[1] \
-            if n else np.zeros(0, np.int64)
-        self.classes = np.concatenate([np.minimum(order, last - 1), [last]]).astype(np.int64)
-        sums = np.bincount(self.classes[:n], self.counts, CLASSES)
-        rest = self.total - int(self.counts.sum()) + self.distinct - n + 1
-        # for words outside the list, their own count plus one comes on top
-        self.in_class = np.concatenate([np.log10(self.counts / sums[self.classes[:n]]), [-np.log10(rest)]])
-        share = np.append(sums[:last], rest) + 1.0
-        self.weights = np.zeros((BUCKETS + 1, CLASSES), np.float32)
-        self.weights[BUCKETS] = np.log(share / share.sum())
-
-    def features(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of all texts end to end, and each place's feature buckets."""
-        get, other, ids = self.listed.get, len(self.counts), []
-        for text in texts:
-            ids += (other + 1, other + 2)  # two starts, so no feature reaches into the text before
-            ids += [get(w, other) for w in text]
-        ids = np.array(ids, np.int64)
-        here = np.flatnonzero(ids <= other)
-        near, far = ids[here - 1].astype(np.uint64), ids[here - 2].astype(np.uint64)
-        mixed = np.stack([near * np.uint64(2) + np.uint64(1), far * np.uint64(2),
-                          (far << np.uint64(24)) + near + np.uint64(1 << 60)])
-        mixed *= np.uint64(0x9E3779B97F4A7C15)
-        return ids[here], (mixed >> np.uint64(64 - 13)).astype(np.int64)
-
-    def log_classes(self, buckets: np.ndarray) -> np.ndarray:
-        """Natural log probability of every class, one row per place."""
-        scores = self.weights[buckets[0]] + self.weights[buckets[1]]
-        scores += self.weights[buckets[2]]
-        scores += self.weights[BUCKETS]
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-def _train_part(model: Model, rate: float):
-    """Gradient steps over one task's text; yields weights times sightings, and sightings."""
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, seen = model.weights.copy(), np.zeros(BUCKETS, np.float32)
-        model.weights = start.copy()
-        squares = np.full((BUCKETS, CLASSES), 1e-2, np.float32)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                ids, buckets = model.features([words(t.as_py()) for t in batch["text"].slice(at, 64)])
-                for k in range(0, len(ids), STEP):
-                    own, error = buckets[:, k:k + STEP], model.log_classes(buckets[:, k:k + STEP])
-                    np.exp(error, out=error)
-                    error[np.arange(len(error)), model.classes[ids[k:k + STEP]]] -= 1
-                    for row in own:
-                        order = np.argsort(row, kind="stable")
-                        rows, first = np.unique(row[order], return_index=True)
-                        slope = np.add.reduceat(error[order], first)
-                        squares[rows] += slope * slope
-                        model.weights[rows] -= rate * slope / np.sqrt(squares[rows])
-                        seen[rows] += np.diff(np.append(first, len(row)))
-        moved = (model.weights[:BUCKETS] - start[:BUCKETS]) * seen[:, None]
-        model.weights = start
-        yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(
-            [np.column_stack(x).tobytes() for x in zip(np.split(moved, BLOCKS), np.split(seen, BLOCKS))],
-            pa.binary())], ["block", "sums"])
-
-    return train
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the weights of each block over all tasks, holding one sum per block."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, data in zip(batch["block"].to_pylist(), batch["sums"]):
-            part = np.frombuffer(data.as_py(), np.float32).astype(np.float64)
-            sums[block] = sums[block] + part if block in sums else part
-    yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int32()), pa.array(
-        [s.astype(np.float32).tobytes() for s in sums.values()], pa.binary())], ["block", "sums"])
-
-
-def train_model(texts: DataFrame, counts: DataFrame, vocabulary: int = 200_000, rounds: int = 1,
-                rate: float = 0.1) -> Model:
-    """Train on all of ``texts`` (text binary), whose ``token_counts`` are ``counts``.
-
-    ``vocabulary`` bounds the listed words, the most frequent ones, which go to the
-    driver and every task; the other words keep their exact counts in ``counts``.
+        """Class by share of the frequent words' counts, from frequent to rare."""
+        self.first_rare = CLASSES - len(self.rare)
+        self.counts = np.array([*self.listed.values(), 0], np.int64)  # the last one is for unlisted words
+        counts = self.counts[:self.frequent]
+        mass = np.cumsum(counts) - counts / 2
+        order = np.unique((mass / max(counts.sum(), 1) * self.first_rare * 1.5).astype(np.int64),
+                          return_inverse=True)[1]
+        self.classes = np.minimum(order, self.first_rare - 1)
+        sums = np.bincount(self.classes, counts, self.first_rare)
+        # rare words count one more than seen, and one more word stands for all unseen ones
+        sums = np.append(sums, self.rare.sum(axis=1) + 1)
+        self.class_logs = np.log10(np.maximum(sums, 1))
+        self.bias = np.log((sums + 1) / (sums + 1).sum()).astype(np.float32)
+        self.places = {word: k for k, word in enumerate(self.listed)}
+
+    def look_up(self, found: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Of each word: hash, class, log10 share of its class, log10 count plus one, and if listed.
+
+        An unlisted word's count is left out of both logs.
+        """
+        place = np.array([self.places.get(w, -1) for w in found], np.int64)
+        count = self.counts[place]
+        often = (place >= 0) & (place < self.frequent)
+        classes = np.array([crc32(w) for w in found], np.int64) % len(self.rare) + self.first_rare
+        classes[often] = self.classes[place[often]]
+        logs = np.log10(count + 1)
+        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in found], np.uint64)
+        hashes[place < 0] = 0  # unlisted words share one context
+        return (hashes, classes,
+                np.where(often, np.log10(np.maximum(count, 1)), logs) - self.class_logs[classes],
+                logs, place >= 0)
+
+
+def read_vocabulary(counts: DataFrame, listed: int = 200_000) -> Vocabulary:
+    """The vocabulary of ``token_counts``.
+
+    ``listed`` bounds the words that go to the driver and every task, beyond the
+    frequent ones; unlisted words share one context.
     """
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # words by eighths of a doubling of their count; the driver gets whole steps, most frequent first
-    steps = counts.groupBy((F.log2("n") * 8).cast("int").alias("step")).count() \
+    step = (F.log2("n") * 8).cast("int")
+    steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.sum("n").alias("n")) \
         .orderBy(F.desc("step")).collect()
-    sizes = np.cumsum([r["count"] for r in steps])
-    listed = [r["step"] for r, size in zip(steps, sizes) if size <= vocabulary]
-    top = counts.where((F.log2("n") * 8).cast("int") >= listed[-1]).collect() if listed else []
+    total, distinct = sum(r["n"] for r in steps), sum(r["words"] for r in steps)
+    least = max(0, ceil(log2(max(total * FREQUENT, 1)) * 8))
+    sizes = np.cumsum([r["words"] for r in steps])
+    lowest = min([r["step"] for r, size in zip(steps, sizes) if size <= listed or r["step"] >= least],
+                 default=least)
+    top = counts.where(step >= lowest).collect()
     top.sort(key=lambda r: (-r["n"], bytes(r["word"])))
-    model = Model({bytes(r["word"]): k for k, r in enumerate(top)},
-                  np.array([r["n"] for r in top], np.int64), total, distinct)
-    for _ in range(rounds):
-        sums = texts.mapInArrow(_train_part(model, rate), "block int, sums binary") \
-            .repartition("block").mapInArrow(_add_up, "block int, sums binary").collect()
-        for block, data in sums:
-            part = np.frombuffer(data, np.float32).reshape(-1, CLASSES + 1)
-            at = block * len(part)
-            model.weights[at:at + len(part)] += part[:, :-1] / np.maximum(part[:, -1:], 1)
-    return model
+    rare = np.zeros((1, 2), np.int64)
+    for r in counts.where(step < least).groupBy((F.crc32("word") % len(rare)).alias("class")).agg(
+            F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        rare[r["class"]] = r["n"], r["words"]
+    frequent = sum(r["words"] for r in steps if r["step"] >= least)
+    return Vocabulary({bytes(r["word"]): r["n"] for r in top}, frequent, rare, total, distinct)
+
+
+def cut_blocks(docs: DataFrame) -> DataFrame:
+    """Pack ``docs`` into stored blocks of about ``BLOCK`` bytes of text: block, docs."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, size = TaskContext.get().partitionId() << 32, [], 0
+
+        def packed() -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(
+                    compression="zstd")) as out:
+                out.write_table(pa.Table.from_batches(held).combine_chunks())
+            return pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                ["block", "docs"])
 
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                held.append(batch.slice(at, 64))
+                size += sum(len(t.as_py() or b"") for t in held[-1]["text"])
+                if size >= BLOCK:
+                    yield packed()
+                    block, held, size = block + 1, [], 0
+        if held:
+            yield packed()
 
-def score_texts(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
-    """Score ``docs`` (doc_id, text and any others) and return them without text, one row each.
+    return stored(docs.mapInArrow(pack, "block long, docs binary"), "text-blocks")
+
+
+@dataclass
+class Block:
+    """The words of one block end to end, and the features before each of them."""
+
+    docs: pa.Table
+    sizes: np.ndarray
+    words: list[bytes]
+    ids: np.ndarray
+    known: tuple[np.ndarray, ...]
+    keys: np.ndarray
+    features: np.ndarray
+
+
+def read_block(data: bytes, vocabulary: Vocabulary, bits: int) -> Block:
+    """Unpack a block; ``keys`` are its distinct features' hashes of ``bits`` bits, in order."""
+    docs = pa.ipc.open_stream(data).read_all()
+    texts = [words(t.as_py()) for t in docs["text"]]
+    sizes = np.array([len(t) for t in texts], np.int64)
+    coded = pa.array(list(chain.from_iterable(texts)), pa.large_binary()).dictionary_encode()
+    ids, found = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    known = vocabulary.look_up(found)
+    starts = np.cumsum(sizes) - sizes
+    near, far = np.roll(known[0][ids], 1), np.roll(known[0][ids], 2)
+    near[starts], far[starts] = 1, 2  # no feature reaches into the text before
+    far[starts[sizes > 1] + 1] = 1
+    odd = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
+                                  0xD6E8FEB86659FD93)]
+    mixed = np.stack([near * odd[0], far * odd[1], near * odd[2] + far * odd[3]])
+    keys, features = np.unique(mixed >> np.uint64(64 - bits), return_inverse=True)
+    return Block(docs, sizes, found, ids, known, keys.astype(np.int64), features.reshape(3, -1).astype(np.int32))
+
+
+def log_classes(scores: np.ndarray) -> np.ndarray:
+    """Natural log probability of every class from its score, one row per place."""
+    scores -= scores.max(axis=1, keepdims=True)
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
+
+
+def by_row(row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places with a row above zero by row, where each row's places begin, and the rows."""
+    both = np.sort(row.astype(np.int64) * STEP + np.arange(len(row)))  # faster than to sort places
+    both = both[np.searchsorted(both, STEP):]
+    ordered, order = both // STEP, both % STEP
+    first = np.flatnonzero(np.diff(ordered, prepend=0))
+    return order, first, ordered[first]
+
+
+def train_block(features: np.ndarray, classes: np.ndarray, distinct: int, bias: np.ndarray,
+                rate: float) -> tuple[np.ndarray, ...]:
+    """Gradient steps over the places of a block, from zero weights.
+
+    Returns how often each of the ``distinct`` features was seen, and the feature,
+    class and weight of every pair seen, by feature.
+    """
+    seen = np.bincount(features.ravel(), minlength=distinct)
+    # a feature seen once has no weight yet when it is met, so only the others need a row
+    row_of = np.where(seen > 1, np.cumsum(seen > 1), 0).astype(np.int32)
+    several = np.flatnonzero(seen > 1)
+    weights = np.zeros((len(several) + 1, CLASSES), np.float32)
+    squares, met = np.full_like(weights, 1e-2), np.zeros(weights.shape, bool)
+    for kind in features:
+        met[row_of[kind], classes] = True
+    met[0] = False
+    missed = np.empty(len(classes), np.float32)
+    for k in range(0, len(classes), STEP):
+        rows, own = row_of[features[:, k:k + STEP]], classes[k:k + STEP]
+        error = weights[rows[0]] + weights[rows[1]]
+        error += weights[rows[2]]
+        error = np.exp(log_classes(error + bias))
+        error[np.arange(len(own)), own] -= 1
+        missed[k:k + STEP] = error[np.arange(len(own)), own]
+        for row in rows:
+            order, first, touched = by_row(row)
+            if len(order):
+                slope = np.add.reduceat(error[order], first)
+                slope *= met[touched]
+                square = squares[touched]
+                square += slope * slope
+                squares[touched] = square
+                slope *= rate
+                slope /= np.sqrt(square, out=square)
+                weights[touched] -= slope
+    at, of = np.nonzero(met)
+    once = [np.flatnonzero(seen[kind] == 1) for kind in features]
+    place = np.concatenate(once)
+    feature = np.concatenate([several[at - 1], *(kind[p] for kind, p in zip(features, once))])
+    order = np.argsort(feature, kind="stable")
+    step = -rate * missed[place] / np.sqrt(1e-2 + missed[place] ** 2)
+    return (seen, feature[order], np.concatenate([of, classes[place]])[order],
+            np.concatenate([weights[at, of], step])[order])
+
+
+def _planes(values: np.ndarray, kind: str) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones, which compresses well."""
+    data = np.ascontiguousarray(values, kind)
+    return data.view(np.uint8).reshape(-1, data.itemsize).T.tobytes()
+
+
+def _numbers(data: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T.copy().view(kind).ravel()
+
+
+def learned_weights(blocks: DataFrame, vocabulary: Vocabulary, rate: float = 0.5) -> DataFrame:
+    """Train on the documents of ``blocks`` that are not held out.
+
+    Returns, for every block and range of the weight table, the weights of the
+    block's features in that range: block, range, sizes (classes per feature),
+    classes and weights.
+    """
+    sightings = 3 * max(vocabulary.total, 1)
+    # at least sixteen places in the table for every feature that there can be
+    bits = table_bits(vocabulary)
+    ranges = 1 << max(4, ceil(log2(sightings / RANGE)))
+    width = (1 << bits) // ranges
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, data in zip(batch["block"], batch["docs"]):
+                block = read_block(data.as_py(), vocabulary, bits)
+                learn = np.repeat(~block.docs["held_out"].to_numpy(), block.sizes)
+                seen, feature, classes, weights = train_block(
+                    block.features[:, learn], block.known[1][block.ids[learn]], len(block.keys),
+                    vocabulary.bias, rate)
+                sizes = np.bincount(feature, minlength=len(seen))
+                cuts = np.searchsorted(block.keys, np.arange(ranges + 1) * width)
+                inner = np.append(0, np.cumsum(sizes))[cuts]
+                rows = [(k, *cuts[k:k + 2], *inner[k:k + 2]) for k in range(ranges) if cuts[k] < cuts[k + 1]]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([number.as_py()] * len(rows), pa.int64()),
+                    pa.array([r[0] for r in rows], pa.int32()),
+                    pa.array([_planes(np.diff(block.keys[a:b], prepend=k * width), "<u8")
+                              for k, a, b, _, _ in rows], pa.binary()),
+                    pa.array([_planes(seen[a:b], "<u4") for _, a, b, _, _ in rows], pa.binary()),
+                    pa.array([_planes(sizes[a:b], "u1") for _, a, b, _, _ in rows], pa.binary()),
+                    pa.array([_planes(classes[a:b], "u1") for *_, a, b in rows], pa.binary()),
+                    pa.array([_planes(weights[a:b], "<f2") for *_, a, b in rows], pa.binary())],
+                    ["block", "range", "keys", "seen", "sizes", "classes", "weights"])
+
+    def average(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block")
+        column = lambda name, kind: [_numbers(x.as_py(), kind) for x in table[name]]
+        keys = [np.cumsum(k) for k in column("keys", "<u8")]
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        distinct, feature = np.unique(np.concatenate(keys), return_inverse=True)
+        seen = np.concatenate(column("seen", "<u4")).astype(np.float64)
+        sizes = np.concatenate(column("sizes", "u1")).astype(np.int64)
+        pairs, pair = np.unique(np.repeat(feature, sizes) * CLASSES + np.concatenate(column("classes", "u1")),
+                                return_inverse=True)
+        sums = np.bincount(pair, np.concatenate(column("weights", "<f2")) * np.repeat(seen, sizes), len(pairs))
+        means = sums / np.bincount(feature, seen, len(distinct))[pairs // CLASSES]
+        size = np.bincount(pairs // CLASSES, minlength=len(distinct))
+        first, size = (np.cumsum(size) - size)[feature], size[feature]
+        after = np.cumsum(size)
+        taken = np.repeat(first - after + size, size) + np.arange(size.sum())
+        inner = np.append(0, after)[ends]
+        return pa.table({
+            "block": table["block"], "range": table["range"],
+            "sizes": pa.array([_planes(x, "u1") for x in np.split(size, ends)], pa.binary()),
+            "classes": pa.array([_planes(x, "u1") for x in np.split(pairs[taken] % CLASSES, inner)], pa.binary()),
+            "weights": pa.array([_planes(x, "<f2") for x in np.split(means[taken], inner)], pa.binary())})
+
+    return blocks.mapInArrow(train, f"block long, range int, keys binary, {WEIGHTS}").groupBy("range") \
+        .applyInArrow(average, f"block long, range int, {WEIGHTS.partition(', ')[2]}")
+
+
+def table_bits(vocabulary: Vocabulary) -> int:
+    """Bits of a feature's hash: sixteen values or more for every feature there can be."""
+    return max(24, ceil(log2(3 * max(vocabulary.total, 1))) + 4)
+
+
+class Weights:
+    """Weights of a block's features: a row for those with many classes, two places for the rest."""
+
+    def __init__(self, sizes: np.ndarray, classes: np.ndarray, weights: np.ndarray):
+        many, first = sizes > 2, np.cumsum(sizes) - sizes
+        self.row_of = np.where(many, np.cumsum(many), 0)
+        self.rows = np.zeros((many.sum() + 1, CLASSES), np.float32)
+        inside = np.repeat(many, sizes)
+        self.rows[np.repeat(self.row_of, sizes)[inside], classes[inside]] = weights[inside]
+        self.few = []
+        for k in range(2):
+            has = np.flatnonzero(~many & (sizes > k))
+            of, weight = np.zeros(len(sizes), np.uint8), np.zeros(len(sizes), np.float32)
+            of[has], weight[has] = classes[first[has] + k], weights[first[has] + k]
+            self.few.append((of, weight))
+
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """Sum of the features' weights for every class, one row per place."""
+        rows = self.row_of[features]
+        scores = self.rows[rows[0]] + self.rows[rows[1]]
+        scores += self.rows[rows[2]]
+        places = np.arange(features.shape[1])
+        for kind in features:
+            for of, weight in self.few:
+                scores[places, of[kind]] += weight[kind]
+        return scores
+
+
+def score_blocks(blocks: DataFrame, weights: DataFrame, vocabulary: Vocabulary, counts: DataFrame,
+                 others: str) -> DataFrame:
+    """Score every document of ``blocks`` with the ``learned_weights``; ``others`` are its columns but text.
 
     Adds n_tokens (words and the end), n_known (seen in training), train_tokens,
     base_score and score.  base_score is the log10 probability under single-word
     counts plus one; score is the model's.  A null text is empty and scores its
-    end alone.  Words outside the model's list are looked up in ``counts`` by a
-    join, so every count is exact whatever the vocabulary's size.
+    end alone.  Unlisted words are looked up in ``counts`` by a join, so every
+    count is exact however many are listed.
     """
-    listed_logs = np.append(np.log10(model.counts + 1.0), 0.0)
-    other = len(model.counts)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
-                texts = [words(t.as_py()) for t in part["text"]]
-                ids, buckets = model.features(texts)
-                logs = np.concatenate([
-                    model.log_classes(buckets[:, k:k + STEP])[
-                        np.arange(min(STEP, len(ids) - k)), model.classes[ids[k:k + STEP]]]
-                    for k in range(0, len(ids), STEP)])
-                sizes = np.array([len(t) for t in texts])
-                starts = np.cumsum(sizes) - sizes
-                sums = [np.add.reduceat(x, starts) for x in (
-                    (ids < other).astype(np.int64), listed_logs[ids],
-                    logs / np.log(10) + model.in_class[ids])]
-                rest = [[t[k] for k in np.flatnonzero(ids[s:s + n] == other)]
-                        for t, s, n in zip(texts, starts, sizes)]
-                columns = {c: part[c] for c in part.schema.names if c != "text"} | {
-                    "n_tokens": pa.array(sizes), "listed": pa.array(sums[0]),
-                    "base": pa.array(sums[1]), "model": pa.array(sums[2]),
-                    "rest": pa.array(rest, pa.list_(pa.binary()))}
-                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-
-    others = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    rows = stored(docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(
+    bits, names = table_bits(vocabulary), [c.split()[0] for c in others.split(", ")]
+
+    def score(packed: pa.Table, learned: pa.Table) -> pa.Table:
+        learned = learned.sort_by("range")
+        block = read_block(packed["docs"][0].as_py(), vocabulary, bits)
+        table = Weights(*(np.concatenate([_numbers(x.as_py(), kind) for x in learned[name]]) for name, kind in (
+            ("sizes", "u1"), ("classes", "u1"), ("weights", "<f2"))))
+        _, classes, shares, logs, listed = (x[block.ids] for x in block.known)
+        model = np.empty(len(block.ids))
+        for k in range(0, len(model), STEP):
+            own = classes[k:k + STEP]
+            model[k:k + STEP] = log_classes(table.scores(block.features[:, k:k + STEP]) + vocabulary.bias)[
+                np.arange(len(own)), own]
+        starts = np.cumsum(block.sizes) - block.sizes
+        sums = [np.add.reduceat(x, starts) for x in (listed.astype(np.int64), logs, model / np.log(10) + shares)]
+        unlisted = np.flatnonzero(~listed)
+        ends = np.searchsorted(unlisted, np.append(starts, len(listed))).astype(np.int32)
+        rest = pa.ListArray.from_arrays(ends, pa.array([block.words[k] for k in block.ids[unlisted]], pa.binary()))
+        return pa.table({name: block.docs[name] for name in names} | {
+            "n_tokens": block.sizes, "listed": sums[0], "base": sums[1], "model": sums[2], "rest": rest})
+
+    rows = stored(blocks.groupBy("block").cogroup(weights.groupBy("block")).applyInArrow(
         score, f"{others}, n_tokens long, listed long, base double, model double, rest array<binary>")
         .withColumn("_row", F.monotonically_increasing_id()), "listed-scores")
     looked_up = rows.select("_row", F.explode("rest").alias("word")).join(counts, "word") \
         .groupBy("_row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
     found, logs = F.coalesce("found", F.lit(0)), F.coalesce("logs", F.lit(0.0))
-    base = F.log10(F.lit(model.total + model.distinct + 1.0))
+    base = F.log10(F.lit(vocabulary.total + vocabulary.distinct + 1.0))
     return rows.join(looked_up, "_row", "left").select(
-        *(f.name for f in docs.schema if f.name != "text"), "n_tokens",
-        (F.col("listed") + found).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
+        *names, "n_tokens", (F.col("listed") + found).alias("n_known"),
+        F.lit(vocabulary.total).cast("long").alias("train_tokens"),
         (F.col("base") + logs - F.col("n_tokens") * base).alias("base_score"),
         (F.col("model") + logs).alias("score"))
 
@@ -228,10 +424,12 @@ def score_held_out(docs: DataFrame, vocabulary: int = 200_000, folds: int = 7,
                    held_out: int = 2) -> DataFrame:
     """Train on the documents outside one fold by doc_id and score all of ``docs``.
 
-    Adds held_out to the columns of ``score_texts``.  A null doc_id counts as empty text.
+    Adds held_out to the columns of ``score_blocks``.  A null doc_id counts as empty text.
+    ``vocabulary`` is the number of words listed in memory.
     """
     marked = docs.select("doc_id", F.col("text").cast("binary").alias("text"), (F.pmod(F.crc32(
         F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(folds)) == held_out).alias("held_out"))
-    texts = marked.where(~F.col("held_out")).select("text")
-    counts = stored(token_counts(texts), "token-counts")
-    return score_texts(marked, train_model(texts, counts, vocabulary), counts)
+    counts = stored(token_counts(marked.where(~F.col("held_out")).select("text")), "token-counts")
+    known, blocks = read_vocabulary(counts, vocabulary), cut_blocks(marked)
+    others = f"doc_id {marked.schema['doc_id'].dataType.simpleString()}, held_out boolean"
+    return score_blocks(blocks, learned_weights(blocks, known), known, counts, others)
