@@ -4,7 +4,7 @@ The model predicts each word in two steps: its class, by a softmax over features
 of the two words before it (each word, the pair, and the skip over the nearer
 one), and the word within its class, by its share of the class's count.  Frequent
 words are in classes of similar frequency, the most frequent in one each; the
-others share the last class.
+others are spread over the last classes by a hash of the word.
 
 A feature has a weight for every class that followed it in training.  Features
 are named by a hash of their words, in a space many times larger than the number
@@ -41,7 +41,7 @@ CLASSES = 64
 STEP = 4096
 FLUSH = 1_000_000
 #: Bytes of text in a block, and sightings of features in a range of the weight table.
-BLOCK, RANGE = 4 << 20, 1 << 22
+BLOCK, RANGE = 8 << 20, 1 << 22
 #: A word is frequent from this share of all words on; that bounds how many are.
 FREQUENT = 1 / 50_000
 WEIGHTS = "seen binary, sizes binary, classes binary, weights binary"
@@ -116,9 +116,7 @@ class Vocabulary:
         classes = np.array([crc32(w) for w in found], np.int64) % len(self.rare) + self.first_rare
         classes[often] = self.classes[place[often]]
         logs = np.log10(count + 1)
-        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in found], np.uint64)
-        hashes[place < 0] = 0  # unlisted words share one context
-        return (hashes, classes,
+        return (np.array([xxhash.xxh3_64_intdigest(w) for w in found], np.uint64), classes,
                 np.where(often, np.log10(np.maximum(count, 1)), logs) - self.class_logs[classes],
                 logs, place >= 0)
 
@@ -127,7 +125,7 @@ def read_vocabulary(counts: DataFrame, listed: int = 200_000) -> Vocabulary:
     """The vocabulary of ``token_counts``.
 
     ``listed`` bounds the words that go to the driver and every task, beyond the
-    frequent ones; unlisted words share one context.
+    frequent ones; it saves look-ups in ``counts`` and changes no score.
     """
     # words by eighths of a doubling of their count; the driver gets whole steps, most frequent first
     step = (F.log2("n") * 8).cast("int")
@@ -140,7 +138,9 @@ def read_vocabulary(counts: DataFrame, listed: int = 200_000) -> Vocabulary:
                  default=least)
     top = counts.where(step >= lowest).collect()
     top.sort(key=lambda r: (-r["n"], bytes(r["word"])))
-    rare = np.zeros((1, 2), np.int64)
+    # the rare words' share of the classes is their share of the text, up to an eighth
+    share = sum(r["n"] for r in steps if r["step"] < least) / max(total, 1)
+    rare = np.zeros((min(max(round(share * CLASSES), 1), CLASSES // 8), 2), np.int64)
     for r in counts.where(step < least).groupBy((F.crc32("word") % len(rare)).alias("class")).agg(
             F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         rare[r["class"]] = r["n"], r["words"]
@@ -231,7 +231,8 @@ def train_block(features: np.ndarray, classes: np.ndarray, distinct: int, bias:
     class and weight of every pair seen, by feature.
     """
     seen = np.bincount(features.ravel(), minlength=distinct)
-    # a feature seen once has no weight yet when it is met, so only the others need a row
+    # a feature seen once has no weight yet when it is met, so only the others need a row;
+    # it takes one step of full size towards its class
     row_of = np.where(seen > 1, np.cumsum(seen > 1), 0).astype(np.int32)
     several = np.flatnonzero(seen > 1)
     weights = np.zeros((len(several) + 1, CLASSES), np.float32)
@@ -239,14 +240,12 @@ def train_block(features: np.ndarray, classes: np.ndarray, distinct: int, bias:
     for kind in features:
         met[row_of[kind], classes] = True
     met[0] = False
-    missed = np.empty(len(classes), np.float32)
     for k in range(0, len(classes), STEP):
         rows, own = row_of[features[:, k:k + STEP]], classes[k:k + STEP]
         error = weights[rows[0]] + weights[rows[1]]
         error += weights[rows[2]]
         error = np.exp(log_classes(error + bias))
         error[np.arange(len(own)), own] -= 1
-        missed[k:k + STEP] = error[np.arange(len(own)), own]
         for row in rows:
             order, first, touched = by_row(row)
             if len(order):
@@ -263,20 +262,21 @@ def train_block(features: np.ndarray, classes: np.ndarray, distinct: int, bias:
     place = np.concatenate(once)
     feature = np.concatenate([several[at - 1], *(kind[p] for kind, p in zip(features, once))])
     order = np.argsort(feature, kind="stable")
-    step = -rate * missed[place] / np.sqrt(1e-2 + missed[place] ** 2)
     return (seen, feature[order], np.concatenate([of, classes[place]])[order],
-            np.concatenate([weights[at, of], step])[order])
+            np.concatenate([weights[at, of], np.full(len(place), rate, np.float32)])[order])
 
 
 def _planes(values: np.ndarray, kind: str) -> bytes:
-    """Numbers as bytes, all first bytes before all second ones, which compresses well."""
+    """Compress numbers, all first bytes before all second ones; their count comes first."""
     data = np.ascontiguousarray(values, kind)
-    return data.view(np.uint8).reshape(-1, data.itemsize).T.tobytes()
+    planes = data.view(np.uint8).reshape(-1, data.itemsize).T.tobytes()
+    return len(data).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _numbers(data: bytes, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T.copy().view(kind).ravel()
+    count, size = int.from_bytes(data[:4], "little"), np.dtype(kind).itemsize
+    planes = pa.decompress(data[4:], count * size, "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(size, count).T.copy().view(kind).ravel()
 
 
 def learned_weights(blocks: DataFrame, vocabulary: Vocabulary, rate: float = 0.5) -> DataFrame:
@@ -425,7 +425,7 @@ def score_held_out(docs: DataFrame, vocabulary: int = 200_000, folds: int = 7,
     """Train on the documents outside one fold by doc_id and score all of ``docs``.
 
     Adds held_out to the columns of ``score_blocks``.  A null doc_id counts as empty text.
-    ``vocabulary`` is the number of words listed in memory.
+    ``vocabulary`` is the number of words listed in memory and changes no score.
     """
     marked = docs.select("doc_id", F.col("text").cast("binary").alias("text"), (F.pmod(F.crc32(
         F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(folds)) == held_out).alias("held_out"))

@@ -1,4 +1,4 @@
-"""The language model tells contexts apart however many there are."""
+"""The language model tells contexts and words apart however many there are."""
 
 from __future__ import annotations
 
@@ -36,6 +36,15 @@ def test_many_pairs_keep_weights_of_their_own(pair_docs):
     assert (sum(right) / len(right) - sum(wrong) / len(wrong)) / 100 > 0.4
 
 
+def test_listed_words_change_no_score(pair_docs):
+    few, many = ({r["doc_id"]: r for r in language_model.score_held_out(pair_docs, vocabulary=n).collect()}
+                 for n in (100, 200_000))
+    for k, r in few.items():
+        assert r["n_known"] == many[k]["n_known"]
+        assert r["score"] == pytest.approx(many[k]["score"], abs=1e-6)
+        assert r["base_score"] == pytest.approx(many[k]["base_score"], abs=1e-6)
+
+
 def test_empty_texts_and_tables(make_docs):
     rows = language_model.score_held_out(make_docs([(1, None), (None, ""), (3, " one  two ")])).collect()
     assert sorted(r["n_tokens"] for r in rows) == [1, 1, 3]
