@@ -38,7 +38,7 @@ from offerlens.llm.task_files import new_file, open_folder
 from offerlens.session import work_path
 
 #: Bytes of text in a block.
-BLOCK = 16 << 20
+BLOCK = 8 << 20
 #: One multiplier for each row of the sketch.
 ROWS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 CELLS_PER_WINDOW = 4

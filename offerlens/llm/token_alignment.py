@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -30,58 +29,69 @@ from offerlens.llm.packing import cut_by, gathered, pack, unpack
 from offerlens.llm.tables import stored
 from offerlens.llm.token_files import SPACE_RUN
 
-#: Bytes of text that are aligned at once, and pairs of ids that one task counts.
-BLOCK, COUNTED = 4 << 20, 1 << 22
+#: Bytes of text that are aligned at once, how many such pieces make a block, and pairs that one task counts.
+PIECE, PIECES, COUNTED = 1 << 20, 8, 1 << 22
 #: Characters of words whose ids a worker remembers, with about a hundred bytes for each word.
 REMEMBERED = 48 << 20
+#: White space that is neither a blank nor a line break, and runs of those two.
+OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+RUNS = ["  ", " \n", "\n ", "\n\n"]
 ALIGNED = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
            "pairs binary, times binary")
 
 
-@dataclass
+class Words(dict):
+    """What each word encodes to, as 4-byte numbers; emptied when full, which costs time only."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode, self.held = encode, 0
+
+    def __missing__(self, word: str) -> bytes:
+        self.held += len(word) + 100
+        if self.held > REMEMBERED:
+            self.clear()
+            self.held = len(word) + 100
+        ids = self[word] = array("I", self.encode(word)).tobytes()
+        return ids
+
+
 class Side:
     """One tokenizer: ``encode`` gives the ids of a blank and a text, ``spelled`` the bytes of each id.
 
-    ``after_break`` encodes a word with the line break before it and no blank.
+    ``after_break`` encodes a word that starts with a line break and has no blank before it.
     """
 
-    encode: Callable[[str], list[int]]
-    after_break: Callable[[str], list[int]]
-    spelled: list[bytes]
-    known: dict[str, bytes] = field(default_factory=dict)
-    held: int = 0
-
-    def __post_init__(self):
-        self.bytes = pa.array(self.spelled, pa.large_binary())
-        self.sizes = np.array([len(s) for s in self.spelled], np.int64)
+    def __init__(self, encode: Callable[[str], list[int]], after_break: Callable[[str], list[int]],
+                 spelled: list[bytes]):
+        self.encode, self.spelled = encode, spelled
+        self.words = Words(lambda word: (after_break if word[:1] == "\n" else encode)(word))
+        self.bytes = pa.array(spelled, pa.large_binary())
+        self.sizes = np.array([len(s) for s in spelled], np.int64)
         # each id in decimals, with what may follow it
-        self.told = pa.array([f"{k}{mark}" for k in range(len(self.spelled)) for mark in (",", "|", ";", "")],
+        self.told = pa.array([f"{k}{mark}" for k in range(len(spelled)) for mark in (",", "|", ";", "")],
                              pa.large_binary())
 
-    def ids(self, text: str) -> bytes:
-        """Token ids of a blank and ``text`` as 4-byte numbers.
-
-        No token reaches over a single blank or line break into the next word, so
-        words are encoded once and remembered; texts with runs of blanks are encoded whole.
-        """
-        if SPACE_RUN.search(" " + text) or text[-1:] in (" ", "\n"):
-            return array("I", self.encode(text)).tobytes()
-        words = text.replace("\n", " \n").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            return b"".join(map(self.word, words))
-
-    def word(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = array("I", (self.after_break if word[:1] == "\n" else self.encode)(word)).tobytes()
-            self.held += len(word) + 100
-            if self.held > REMEMBERED:
-                self.known.clear()
-                self.held = len(word) + 100
-            self.known[word] = ids
-        return ids
+
+def single_spaced(text: str) -> bool:
+    """Whether single white-space characters part the words of ``text`` and none is around them."""
+    return not (text[:1].isspace() or text[-1:].isspace() or any(run in text for run in RUNS)
+                or any(c in text for c in OTHER_SPACE) and SPACE_RUN.search(text))
+
+
+def encode_all(texts: list[str], sides: tuple[Side, Side]) -> list[list[bytes]]:
+    """Token ids of a blank and each text, for both sides.
+
+    No token reaches over a single blank or line break into the next word, so
+    words are encoded once and remembered; other texts are encoded whole.
+    """
+    result = [], []
+    for text in texts:
+        words = text.replace("\n", " \n").split(" ") if text and single_spaced(text) else None
+        for side, ids in zip(sides, result):
+            ids.append(b"".join(map(side.words.__getitem__, words)) if words
+                       else array("I", side.encode(text)).tobytes() if text else b"")
+    return result
 
 
 def byte_level_side(file: str) -> Side:
@@ -117,9 +127,8 @@ def worker_sides(a_file: str, b_file: str) -> tuple[Side, Side]:
     return byte_level_side(a_file), piece_side(b_file)
 
 
-def _tokens(side: Side, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tokens(side: Side, texts: list[str], encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of all texts end to end, how many each text has, and which texts they spell."""
-    encoded = [side.ids(t) if t else b"" for t in texts]
     ids, counts = np.frombuffer(b"".join(encoded), np.uint32), np.array([len(e) // 4 for e in encoded], np.int64)
     _, _, data = side.bytes.take(pa.array(ids)).buffers() if len(ids) else (None, None, b"")
     ends = np.append(0, np.cumsum(side.sizes[ids]))[np.cumsum(counts)]
@@ -149,7 +158,8 @@ def _kinds(group: np.ndarray, ids: np.ndarray, groups: int) -> tuple[np.ndarray,
 
 def align_texts(texts: list[str], a: Side, b: Side) -> dict[str, pa.Array | np.ndarray]:
     """Align every text; columns as in ``align``, one entry per text."""
-    (a_ids, n_a, a_same), (b_ids, n_b, b_same) = _tokens(a, texts), _tokens(b, texts)
+    (a_ids, n_a, a_same), (b_ids, n_b, b_same) = (
+        _tokens(side, texts, encoded) for side, encoded in zip((a, b), encode_all(texts, (a, b))))
     known = a_same & b_same
     a_ids, b_ids = a_ids[np.repeat(known, n_a)], b_ids[np.repeat(known, n_b)]
     n_a, n_b = n_a * known, n_b * known
@@ -204,11 +214,11 @@ def align(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     sides has no tokens.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides, block = worker_sides(a_file, b_file), TaskContext.get().partitionId() << 32
-        for table in gathered(batches, BLOCK):
+        sides, first = worker_sides(a_file, b_file), TaskContext.get().partitionId() << 32
+        for k, table in enumerate(gathered(batches, PIECE)):
             found = align_texts([t or "" for t in table["text"].to_pylist()], *sides)
-            yield from pa.table({"block": np.full(len(table), block), "doc_id": table["doc_id"]} | found).to_batches()
-            block += 1
+            yield from pa.table({"block": np.full(len(table), first + k // PIECES), "doc_id": table["doc_id"]}
+                                | found).to_batches()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, ALIGNED)
 

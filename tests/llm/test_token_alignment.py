@@ -60,9 +60,9 @@ def aligned(docs, files):
     return sorted(map(tuple, token_alignment.count_links(found, 32_000).collect()), key=str)
 
 
-@pytest.mark.parametrize("block", [200, 4 << 20])
-def test_equals_plain_loop(make_docs, monkeypatch, files, block):
-    monkeypatch.setattr(token_alignment, "BLOCK", block)
+@pytest.mark.parametrize("piece", [50, 1 << 20])
+def test_equals_plain_loop(make_docs, monkeypatch, files, piece):
+    monkeypatch.setattr(token_alignment, "PIECE", piece)
     rng = random.Random(3)
     words = ["the", "naïve", "Straße", "東京都", "🙂🙂", "x" * 40, "3,141", "</s>", "<|endoftext|>", "don't", "a\tb",
              "▁", "\x00", "ﬁ", "=====" * 9]
