@@ -1,35 +1,23 @@
-"""Partition index vectors into cells and search only the nearest cells.
+"""Partition index vectors into cells.
 
 ``assign_cells`` runs MLlib k-means over all vectors.  Run until it settles, every
 vector sits in the cell whose centroid, the mean of the cell's members, is
-nearest; a search needs no settled cells, so there a few iterations do.  Only the
-centroids (at most ``cells`` x width values) travel to the driver and back.
-
-``approx_topk`` is an inverted-file search: each probe is sent to its
-``nprobe`` nearest cells, candidates stay in their one cell, and the two are
-co-grouped on the cell key - an equi-join, so the work is proportional to
-the probed cells, not to the whole index.  A cell larger than a block is
-split into hashed sub-blocks and probes are copied to each, so one hot cell
-cannot become one huge task.  Scores are exact on the candidates probed;
-probing every cell gives exactly the exhaustive result.
+nearest.  Only the centroids (at most ``cells`` x width values) travel to the
+driver and back.  Searches use the cells of ``cell_index`` instead, which need not
+settle and grow with the index.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from offerlens.operators.vector_search import (
-    CANDIDATE_BLOCK_ROWS, DOT, grouped_topk, merge_topk)
 from offerlens.session import checkpoint_root
 
 DEFAULT_CELLS = 64
-DEFAULT_NPROBE = 48
 KMEANS_SEED = 17
 # Iterations that give good cells for a search.
 SEARCH_ITERATIONS = 20
@@ -66,44 +54,3 @@ def assign_cells(vectors: DataFrame, cells: int = DEFAULT_CELLS, seed: int = KME
     centroids = np.array(model.clusterCenters(), dtype=np.float64)
     assigned = model.transform(data).select("offer_id", "embedding", F.col("cell").cast("int"))
     return assigned.checkpoint(), np.arange(len(centroids)), centroids
-
-
-def _probe_cells(ids: np.ndarray, centroids: np.ndarray, nprobe: int):
-    cn = np.einsum("ij,ij->i", centroids, centroids)
-    take = min(nprobe, len(ids))
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def nearest(vectors: pd.Series) -> pd.Series:
-        x = np.stack(vectors.to_numpy()).astype(np.float64)
-        d = cn[None, :] - 2.0 * (x @ centroids.T)
-        order = np.argsort(d, axis=1, kind="stable")[:, :take]
-        return pd.Series([ids[o].astype(np.int32) for o in order])
-    return nearest
-
-
-def approx_topk(probes: DataFrame, assigned: DataFrame, ids: np.ndarray,
-                centroids: np.ndarray, k: int, nprobe: int = DEFAULT_NPROBE,
-                block_rows: int = CANDIDATE_BLOCK_ROWS, probe_id: str = "query_id"
-                ) -> DataFrame:
-    """Top k per probe among the candidates of its ``nprobe`` nearest cells.
-
-    ``probes``: ``(probe_id, embedding)``; ``assigned``: ``(offer_id,
-    embedding, cell)``.  Returns ``(probe_id, rank, offer_id, score)``.
-    """
-    pid_type = probes.schema[probe_id].dataType.simpleString()
-    sizes = assigned.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
-    # sub-blocks per cell: one row per cell, a bounded table
-    splits = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block_rows)))
-                          .cast("int").alias("subs"))
-    p = (probes.select(F.col(probe_id).alias("pid"), F.col("embedding").alias("v"))
-         .withColumn("cell", F.explode(_probe_cells(ids, centroids, nprobe)(F.col("v"))))
-         .join(F.broadcast(splits), "cell", "inner")
-         .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)))
-         .drop("subs"))
-    c = (assigned.select(F.col("offer_id").alias("cid"), F.col("embedding").alias("v"), "cell")
-         .join(F.broadcast(splits), "cell", "inner")
-         .withColumn("sub", F.pmod(F.xxhash64("cid"), F.col("subs")).cast("int"))
-         .drop("subs"))
-    scored = grouped_topk(p, c, ["cell", "sub"], k, DOT, pid_type, "string")
-    return merge_topk(scored, k, DOT).select(
-        F.col("pid").alias(probe_id), "rank", F.col("cid").alias("offer_id"), "score")

@@ -3,18 +3,9 @@
 Exact top-k compares every probe with every candidate, so the work is a
 matrix product.  When the probe side is at most one block (checked by its row
 count), it is broadcast and each candidate partition is scored where it lies,
-keeping a running top k per probe; no candidate row moves.  Otherwise the
-product is distributed as a blocked grid:
-
-* candidates are hashed into ``C`` blocks and probes into ``P`` blocks,
-  sized from their row counts so one block pair fits in a task's memory;
-* each probe row is replicated to the ``C`` candidate blocks and each
-  candidate row to the ``P`` probe blocks (``explode`` of a block range,
-  an equi-join key, not a cross join);
-* the two sides are co-grouped on ``(probe block, candidate block)`` and
-  each group is scored with one NumPy matrix product in double precision,
-  emitting only its local top k per probe - pair rows never leave a task;
-* a final window keeps the best k of the ``C x k`` rows left per probe.
+keeping a running top k per probe; no candidate row moves.  More probes are
+answered from a cell index (``offerlens.operators.cell_index``): candidates stay
+in their cell, and cells that cannot beat a probe's k-th best score are skipped.
 
 Scores are rounded to 6 decimals before ranking and ties go to the smaller
 candidate id, so results do not depend on how blocks or partitions fall.
@@ -26,9 +17,12 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.session import work_path
+
 DOT, COSINE, L2 = "dot", "cosine", "l2"
 METRICS = (DOT, COSINE, L2)
 
@@ -249,6 +243,45 @@ def grouped_topk(probes: DataFrame, candidates: DataFrame, keys: list[str], k: i
     return probes.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(scorer, schema)
 
 
+def streamed_topk(probes: DataFrame, candidates: DataFrame, keys: list[str], k: int, metric: str,
+                  blocks: int, exclude_self: bool = False) -> DataFrame:
+    """Top ``k`` of every block of candidates for the probes sent to it.
+
+    ``probes`` holds ``(pid, v, *keys)`` and ``candidates`` ``(cid, v, *keys)``, where
+    the integer ``keys`` name one of about ``blocks`` blocks.  A block's candidates are
+    sorted before its probes, which then pass by batch after batch, so memory does not
+    grow with the probes.  Returns ``(pid, cid, score, rank)`` with ranks local to a
+    block and batch.
+    """
+    pid_type, cid_type = (df.schema[c].dataType.simpleString() for df, c in ((probes, "pid"), (candidates, "cid")))
+
+    def run(batches):
+        at, held, ready = None, [], None
+        for batch in batches:
+            names = np.stack([batch[c].to_numpy() for c in (*keys, "side")], axis=1)
+            cuts = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1), len(names)]
+            for start, end in zip(cuts[:-1], cuts[1:]) if len(names) else ():
+                part, (*block, side) = batch.slice(start, end - start), names[start]
+                matrix = part["v"].flatten().to_numpy().astype(np.float64).reshape(part.num_rows, -1)
+                if block != at:
+                    at, held, ready = block, [], None
+                if side == 0:
+                    held.append((part["cid"].to_pandas(), matrix))
+                elif held:
+                    if ready is None:
+                        ids = pd.concat([ids for ids, _ in held]).to_numpy()
+                        order = np.argsort(ids, kind="stable")
+                        ready = ids[order], np.concatenate([rows for _, rows in held])[order]
+                    best = _score_block(part["pid"].to_pandas().to_numpy(), matrix, *ready, k, metric, exclude_self)
+                    if best is not None:
+                        yield pa.RecordBatch.from_pandas(best, preserve_index=False)
+
+    both = candidates.select(*keys, F.lit(0).alias("side"), F.lit(None).cast(pid_type).alias("pid"), "cid", "v") \
+        .unionByName(probes.select(*keys, F.lit(1).alias("side"), "pid", F.lit(None).cast(cid_type).alias("cid"), "v"))
+    return both.repartition(max(1, blocks), *keys).sortWithinPartitions(*keys, "side").mapInArrow(
+        run, f"pid {pid_type}, cid {cid_type}, score double, rank int")
+
+
 def merge_topk(scored: DataFrame, k: int, metric: str = DOT) -> DataFrame:
     """Best k of the per-group rows of each probe, ranked 1..k.
 
@@ -307,17 +340,10 @@ def blocked_topk(probes: DataFrame, candidates: DataFrame, k: int, metric: str =
         scored = _broadcast_scores(p, c, k, metric, exclude_self, pid_type, cid_type)
         return merge_topk(scored, k, metric).select(
             F.col("pid").alias(probe_id), "rank", F.col("cid").alias(cand_id), "score")
-    n_blocks_p = _blocks(n_p, probe_block_rows)
-    n_blocks_c = _blocks(c.count() if cand_rows is None else cand_rows, cand_block_rows)
-    p = (p.withColumn("pb", F.pmod(F.xxhash64("pid"), F.lit(n_blocks_p)).cast("int"))
-         .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks_c - 1)))))
-    c = (c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(n_blocks_c)).cast("int"))
-         .withColumn("pb", F.explode(F.sequence(F.lit(0), F.lit(n_blocks_p - 1)))))
-    scored = grouped_topk(p, c, ["pb", "cb"], k, metric, pid_type, cid_type, exclude_self)
-    if n_blocks_c > 1:
-        scored = merge_topk(scored, k, metric)
-    return scored.select(F.col("pid").alias(probe_id), "rank",
-                         F.col("cid").alias(cand_id), "score")
+    from offerlens.operators.cell_index import CellIndex
+    index = CellIndex.build(c, work_path(c.sparkSession, "cells"), metric, "cid", "v", cand_rows)
+    return index.exact_topk(p, k, "pid", "v", exclude_self, cand_block_rows).select(
+        F.col("pid").alias(probe_id), "rank", F.col("offer_id").alias(cand_id), "score")
 
 
 def _pair_scorer(min_cosine: float):

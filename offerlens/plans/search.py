@@ -8,6 +8,7 @@ from offerlens.operators import clicks
 from offerlens.operators import search as srch
 from offerlens.operators.offers import load_offer_table
 from offerlens.operators.taxonomy import category_branch
+from offerlens.session import work_path
 from offerlens.sources.tables import Tables
 
 
@@ -93,14 +94,17 @@ def vector_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assigned.select("offer_id", "cell")
 
 
-def approx_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-10 per request vector probing only the nearest cells of the index."""
-    from offerlens.operators import cells
+def approx_topk(spark: SparkSession, tables_dir: str, index_root: str | None = None) -> DataFrame:
+    """Top-10 per request vector from the nearest cells of a stored index.
+
+    The index is built at ``index_root`` unless one lies there already, so later
+    runs only search.  How many cells to look into is measured for the probes.
+    """
+    from offerlens.operators.cell_index import open_or_build
     t = Tables(spark, tables_dir)
-    assigned, ids, centroids = cells.assign_cells(srch.valid_rows(t.index_snapshot).select(
-        "offer_id", "embedding"))
+    index = open_or_build(srch.valid_rows(t.index_snapshot), index_root or work_path(spark, "cells"))
     probes = srch.valid_rows(t.request_vectors).select("query_id", "embedding")
-    return cells.approx_topk(probes, assigned, ids, centroids, srch.DEFAULT_K)
+    return index.approx_topk(probes, srch.DEFAULT_K, index.calibrate(probes, srch.DEFAULT_K))
 
 
 def category_demand_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

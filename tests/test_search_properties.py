@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from offerlens.operators import cells
 from offerlens.operators import search as srch
+from offerlens.operators.cell_index import CellIndex, open_or_build
 from offerlens.operators.vector_search import blocked_topk
 from offerlens.sources.tables import Tables
 
@@ -51,10 +54,9 @@ def test_neighbors_exclude_self(spark, sf001):
     assert got.where(F.col("offer_id") == F.col("neighbor_id")).count() == 0
 
 
-def test_cells_law_and_full_probe(spark, sf001, index_tables):
-    requests, index = index_tables
-    vectors = srch.valid_rows(index).select("offer_id", "embedding")
-    assigned, ids, centroids = cells.assign_cells(vectors, settled=True)
+def test_cells_law(index_tables):
+    vectors = srch.valid_rows(index_tables[1]).select("offer_id", "embedding")
+    assigned, _, _ = cells.assign_cells(vectors, settled=True)
     pdf = assigned.toPandas()
     x = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
     labels = pdf["cell"].to_numpy()
@@ -65,17 +67,51 @@ def test_cells_law_and_full_probe(spark, sf001, index_tables):
     own = dist[np.arange(len(x)), np.searchsorted(keys, labels)]
     assert np.all(own <= dist.min(axis=1) * (1 + 1e-6) + 1e-12)
 
-    probes = srch.valid_rows(requests).select("query_id", "embedding")
-    exact = srch.vector_topk(requests, index)
-    every = cells.approx_topk(probes, assigned, ids, centroids, 10, nprobe=len(ids))
-    assert _rows(every) == _rows(exact)
 
-    approx = cells.approx_topk(probes, assigned, ids, centroids, 10).toPandas()
-    truth = exact.toPandas().groupby("query_id")["offer_id"].apply(set)
-    found = approx.groupby("query_id")["offer_id"].apply(set)
-    recall = np.mean([len(truth[q] & found.get(q, set())) / len(truth[q]) for q in truth.index])
-    assert recall >= 0.9
-    assert approx.groupby("query_id")["offer_id"].apply(lambda s: s.is_unique).all()
+def test_stored_cells_are_searched_again(index_tables, tmp_path):
+    requests, snapshot = index_tables
+    vectors = srch.valid_rows(snapshot).select("offer_id", "embedding")
+    index = open_or_build(vectors, f"{tmp_path}/index")
+    assert len(index.ids) == pytest.approx(vectors.count() ** .5, rel=.2)
+    again = open_or_build(vectors.limit(0), f"{tmp_path}/index")  # opened, not built
+    assert again.folder == index.folder
+
+    probes = srch.valid_rows(requests).select("query_id", "embedding")
+    exact = _rows(srch.vector_topk(requests, snapshot))
+    assert _rows(again.exact_topk(probes, 10)) == exact
+    assert _rows(again.approx_topk(probes, 10, len(index.ids))) == exact
+
+    found = _rows(again.approx_topk(probes, 10, again.calibrate(probes, 10)))
+    hits = lambda rows: {(r[0], r[2]) for r in rows}
+    assert len(hits(found)) == len(found) and len(hits(found) & hits(exact)) >= .9 * len(exact)
+
+
+def test_few_probes_read_few_cells(index_tables, tmp_path):
+    requests, snapshot = index_tables
+    index = open_or_build(srch.valid_rows(snapshot), f"{tmp_path}/index")
+    plan = index.approx_topk(srch.valid_rows(requests).limit(1), 5, 2)._jdf.queryExecution().toString()
+    filters = re.search(r"PartitionFilters: \[[^]]*\]", plan).group()
+    assert "cell" in filters and len(re.findall(r"\d+", filters.split("IN")[-1])) <= 4
+
+
+@pytest.mark.parametrize("metric", ["dot", "cosine", "l2"])
+def test_clustered_vectors_skip_cells(spark, tmp_path, metric):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(12, 16)) * 4
+    rows = [(f"o{k:04}", (centres[k % 12] + rng.normal(size=16) * .05).tolist()) for k in range(900)]
+    vectors = spark.createDataFrame(rows, "offer_id string, embedding array<float>")
+    probes = spark.createDataFrame([(k, rows[k * 7][1]) for k in range(40)], "query_id long, embedding array<float>")
+    index = CellIndex.build(vectors, f"{tmp_path}/index", metric)
+    assert _rows(index.exact_topk(probes, 5)) == _rows(blocked_topk(probes, vectors, 5, metric))
+    asked = index.needed_cells(probes.withColumnsRenamed({"query_id": "pid", "embedding": "v"}), 5)
+    assert asked.agg(F.avg(F.size("cells"))).first()[0] < len(index.ids) / 2
+
+
+def test_no_vectors_and_no_probes(spark, tmp_path):
+    none = spark.createDataFrame([], "offer_id string, embedding array<float>")
+    one = spark.createDataFrame([(1, [1.0, 0.0])], "query_id long, embedding array<float>")
+    index = CellIndex.build(none, f"{tmp_path}/index")
+    assert index.exact_topk(one, 3).collect() == [] == index.approx_topk(one, 3, 1).collect()
 
 
 def test_near_duplicates_brute_force(spark, sf001):
