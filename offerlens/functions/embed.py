@@ -18,10 +18,12 @@ worker.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,6 +131,40 @@ class PandasEmbedder(Embedder):
         return df.withColumn(out, run(F.col(text)))
 
 
+class CachedEmbedder(Embedder):
+    """Keeps the vectors of ``embedder`` under ``root`` and embeds only texts not seen before.
+
+    Vectors are stored by the embedder's name and the SHA-256 of the text, so jobs and
+    runs that share ``root`` share them, and each distinct text costs one model call.
+    ``embed`` stores new vectors at once and reads ``df`` twice.  Worth it for models
+    that cost more than a join; the default embedder does not.
+    """
+
+    def __init__(self, embedder: Embedder, root: str):
+        self.embedder, self.name, self.dim = embedder, embedder.name, embedder.dim
+        self.path = f"{root.rstrip('/')}/{quote(embedder.name, safe='')}"
+
+    def vectors(self, spark: SparkSession) -> DataFrame:
+        """All stored vectors: text_hash, vector."""
+        schema = "text_hash string, vector array<float>"
+        try:
+            stored = spark.read.schema(schema).parquet(self.path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
+        return stored.dropDuplicates(["text_hash"])  # two jobs may have met a new text at once
+
+    def embed(self, df: DataFrame, text: str, out: str) -> DataFrame:
+        spark, text_hash = df.sparkSession, F.sha2(F.col(text), 256)
+        texts = df.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), text_hash.alias("text_hash"))
+        new = texts.distinct().join(self.vectors(spark), "text_hash", "left_anti")
+        self.embedder.embed(new, "text", "vector").select("text_hash", "vector").write.mode("append").parquet(self.path)
+        vectors = self.vectors(spark).select(F.col("text_hash").alias("_text_hash"), F.col("vector").alias("_vector"))
+        return df.join(vectors, text_hash == F.col("_text_hash"), "left").withColumn(out, F.col("_vector")).drop(
+            "_text_hash", "_vector")
+
+
 DEFAULT_EMBEDDER = LexicalEmbedder()
 
 

@@ -44,11 +44,11 @@ class TokenOverlapScorer(LabelScorer):
         self.base, self.per_token, self.pattern = base, per_token, pattern
 
     def weight_column(self, text: str, labels: str) -> Column:
-        text_tokens = tokens(text, self.pattern)
-        return F.transform(
-            F.col(labels),
-            lambda lab: (F.lit(self.base) + F.lit(self.per_token) * F.size(
-                F.array_intersect(text_tokens, tokens(lab, self.pattern)))).cast("long"))
+        weight = lambda own, lab: (F.lit(self.base) + F.lit(self.per_token) * F.size(
+            F.array_intersect(own, tokens(lab, self.pattern)))).cast("long")
+        # an array of one binds the text's tokens, which each label would split again
+        return F.get(F.transform(F.array(tokens(text, self.pattern)), lambda own: F.transform(
+            F.col(labels), lambda lab: weight(own, lab))), F.lit(0))
 
     def weights(self, df: DataFrame, text: str, labels: str, out: str) -> DataFrame:
         return df.withColumn(out, self.weight_column(text, labels))

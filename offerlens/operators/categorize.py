@@ -93,10 +93,13 @@ def candidate_cap(offers: DataFrame, brand_category: DataFrame,
     """The first ``n`` rows of the brand-specific join in source order.
 
     Reproduces the original labelling input, which classified only the first
-    500 joined rows; the limit is the feature here.
+    500 joined rows; the limit is the feature here.  An offer with a link gives
+    at least one row, so no more than the first ``n`` such offers are joined.
     """
-    return specific_brand_join(offers, brand_category).orderBy(
-        "offer_seq", "link_seq").limit(n)
+    linked = brand_category.select(F.col("brand").alias("link_brand")).distinct()
+    first = specific_offers(offers).join(linked, F.col("brand").eqNullSafe(F.col("link_brand")), "left_semi") \
+        .orderBy("seq").limit(n)
+    return specific_brand_join(first, brand_category).orderBy("offer_seq", "link_seq").limit(n)
 
 
 def candidate_labels(offers: DataFrame, brand_category: DataFrame) -> DataFrame:
@@ -172,7 +175,7 @@ def _choose(cands: DataFrame, scorer: LabelScorer, threshold: float) -> DataFram
         .when(a["label"] < b["label"], -1).when(a["label"] > b["label"], 1).otherwise(0))
     confident = F.array_sort(F.transform(
         F.filter("scored", lambda s: s["score"] > threshold), lambda s: s["label"]))
-    return (w.withColumn("best", F.element_at(best, 1))
+    return (w.withColumn("best", F.get(best, F.lit(0)))
             .withColumn("confident", confident))
 
 

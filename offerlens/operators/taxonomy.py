@@ -1,9 +1,8 @@
 """Walk the category taxonomy and roll offer counts up it.
 
 Parents are referenced by *name*, several rows can share a name, some rows
-are their own parent and chains can cycle, so the walk carries the path it
-has taken and stops at a name already on it.  It is written as a recursive
-common table expression, which Spark plans and iterates itself.
+are their own parent and chains can cycle.  So the walk goes up
+a level at a time and follows only ancestors that a row has not met yet.
 """
 
 from __future__ import annotations
@@ -12,26 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions.text import tokens
-
-_ANCESTORS_SQL = """
-WITH RECURSIVE edges AS (
-  SELECT category_id, product_category AS name, is_child_category_to AS parent
-  FROM {categories}
-  WHERE is_child_category_to IS NOT NULL AND is_child_category_to <> product_category
-),
-walk (category_id, ancestor, depth, path) AS (
-  SELECT category_id, parent, 1, array(name, parent) FROM edges
-  UNION ALL
-  SELECT w.category_id, e.parent, w.depth + 1, concat(w.path, array(e.parent))
-  FROM walk w JOIN edges e ON e.name = w.ancestor
-  WHERE NOT array_contains(w.path, e.parent)
-)
-SELECT w.category_id, w.ancestor, CAST(min(w.depth) AS INT) AS depth,
-       NOT EXISTS (SELECT 1 FROM edges e WHERE e.name = w.ancestor) AS is_root
-FROM walk w
-GROUP BY w.category_id, w.ancestor
-"""
-
+from offerlens.session import checkpoint_root
 
 def category_ancestors(spark: SparkSession, categories: DataFrame) -> DataFrame:
     """Every (category_id, ancestor) reachable by parent names, fewest steps.
@@ -40,7 +20,21 @@ def category_ancestors(spark: SparkSession, categories: DataFrame) -> DataFrame:
     a row ends its path but is listed; ``is_root`` is true when the
     ancestor has no onward edge.
     """
-    return spark.sql(_ANCESTORS_SQL, categories=categories)
+    checkpoint_root(spark)
+    rows = categories.select("category_id", F.col("product_category").alias("name"),
+                             F.col("is_child_category_to").alias("ancestor")).where("ancestor <> name")
+    onward = rows.select(F.col("name").alias("ancestor"), F.col("ancestor").alias("parent")).distinct().checkpoint()
+    newest = rows.distinct().withColumn("depth", F.lit(1)).checkpoint()
+    reached = newest
+    while not newest.isEmpty():
+        newest = newest.join(onward, "ancestor").where("parent <> name").select(
+            "category_id", "name", F.col("parent").alias("ancestor"), (F.col("depth") + 1).alias("depth")) \
+            .distinct().join(reached, ["category_id", "ancestor"], "left_anti").select(*newest.columns).checkpoint()
+        reached = reached.unionByName(newest)
+    further = onward.select("ancestor").distinct().withColumn("_further", F.lit(True))
+    return (reached.groupBy("category_id", "ancestor").agg(F.min("depth").alias("depth"))
+            .join(further, "ancestor", "left")
+            .select("category_id", "ancestor", "depth", F.col("_further").isNull().alias("is_root")))
 
 
 def category_branch(spark: SparkSession, categories: DataFrame, root: str) -> DataFrame:

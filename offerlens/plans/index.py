@@ -113,10 +113,10 @@ def export_vector_records(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     t = Tables(spark, tables_dir)
     records = idx.vector_records(idx.build_vectors(_processed(t), embedder))
-    wrong = records.where(F.col("values").isNull()
-                          | (F.size("values") != embedder.dim)).limit(1).count()
-    if wrong:
-        raise ValueError(f"records must have {embedder.dim} values")
+    # checked while the records are written, so offers are categorised and embedded once
+    fits = F.coalesce(F.size("values") == embedder.dim, F.lit(False))
+    records = records.withColumn("values", F.when(fits, F.col("values")).otherwise(
+        F.raise_error(F.lit(f"records must have {embedder.dim} values"))))
     path = out_dir or work_path(spark, "vector-records")
     records.write.mode("errorifexists").option("maxRecordsPerFile", batch_rows).json(path)
     return spark.read.schema(records.schema).json(path)
@@ -169,15 +169,21 @@ def resolve_requests(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return req.resolve_requests(t.requests)
 
 
-def embed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One vector per resolved request."""
-    return rec.embed_requests(req.resolve_requests(Tables(spark, tables_dir).requests))
+def embed_requests(spark: SparkSession, tables_dir: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+    """One vector per resolved request, as wide as those of the exported index.
+
+    The export does not name its embedder, so only the width of most of its
+    vectors is compared; another width is an error.
+    """
+    t = Tables(spark, tables_dir)
+    width = t.index_snapshot.where("embedding is not null").agg(F.mode(F.size("embedding"))).first()[0]
+    return rec.embed_requests(req.resolve_requests(t.requests), embedder, {"dimension": width})
 
 
-def search_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_offers(spark: SparkSession, tables_dir: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
     """Each logged request's best offers over the whole stored offer table."""
     t = Tables(spark, tables_dir)
-    return rec.search_offers(req.resolve_requests(t.requests), stored_offers(t.offers))
+    return rec.search_offers(req.resolve_requests(t.requests), stored_offers(t.offers), embedder)
 
 
 def rerank_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

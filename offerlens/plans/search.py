@@ -126,3 +126,9 @@ def search_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recall and NDCG per day of searched and of reranked offers, judged by clicks."""
     t = Tables(spark, tables_dir)
     return clicks.search_quality_daily(t.requests, load_offer_table(t.offers), t.opened_offers)
+
+
+def related_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each offer, the ten offers opened in most of the same sessions."""
+    t = Tables(spark, tables_dir)
+    return clicks.related_offers(t.opened_offers, t.requests, load_offer_table(t.offers))

@@ -2,14 +2,20 @@
 
 A rebuild validates before it writes: rows with a value over 1,000 code
 points and rows repeating a key (all but the last by ``seq``) are written to
-a quarantine table with their reason instead of failing half-way.  The three
-tables are first written as staging tables and only swapped in once all of
-them are complete, so a failure leaves the previous tables in place.
-Columns bind by name and nulls stay nulls.
+a quarantine table with their reason instead of failing half-way.
+
+Every rebuild writes its rows as a load of its own, a partition of each stored
+table.  The tables that users read are views of the last load that ``published``
+names.  One row is added there when all tables are complete, so readers see the
+old set or the new one, wherever a rebuild stops.  Columns bind by name and nulls
+stay nulls.
 """
 
 from __future__ import annotations
 
+import time
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,40 +66,46 @@ def split_rows(rows: DataFrame, columns: list[str], key: str | None) -> tuple[Da
     return short, rejected
 
 
+def _create(spark: SparkSession, schema: str, location: str | None) -> None:
+    """Create what is missing: the schema, the stored tables and the views of the published load."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{where}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {schema}.published (load_id BIGINT) USING parquet")
+    columns = {name: ", ".join(f"{c} VARCHAR({MAX_VALUE_CHARS})" for c in cols)
+               for name, cols in TABLE_COLUMNS.items()}
+    columns["quarantine"] = "table_name STRING, seq BIGINT, reason STRING, row STRING"
+    for name, ddl in columns.items():
+        names = ", ".join(c.split()[0] for c in ddl.split(", "))
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {schema}.{name}_loads ({ddl}, load_id BIGINT) "
+                  "USING parquet PARTITIONED BY (load_id)")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {schema}.{name} AS SELECT {names} FROM {schema}.{name}_loads "
+                  f"WHERE load_id = (SELECT max(load_id) FROM {schema}.published)")
+
+
+def publish(spark: SparkSession, schema: str, load_id: int) -> None:
+    """Let the views show ``load_id``; this one row is the commit of a rebuild."""
+    spark.range(1).select(F.lit(load_id).alias("load_id")).write.insertInto(f"{schema}.published")
+
+
 def rebuild_catalog(spark: SparkSession, categories: DataFrame, brand_category: DataFrame,
                     offers: DataFrame, schema: str = DEFAULT_SCHEMA,
                     location: str | None = None) -> DataFrame:
-    """Drop and recreate the three catalog tables and return load counts.
+    """Load the three catalog tables anew and return load counts.
 
     Returns ``(table_name, rows_written, rows_rejected)``, read from the
-    written tables and the quarantine table.
+    written tables and the quarantine table.  Earlier loads stay as partitions.
     """
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{where}")
-    inputs = catalog_inputs(categories, brand_category, offers)
-    quarantine = None
-    for name, rows in inputs.items():
+    _create(spark, schema, location)
+    load_id = time.time_ns()  # later than every load before it, also those that never got published
+    for name, rows in catalog_inputs(categories, brand_category, offers).items():
         cols = TABLE_COLUMNS[name]
         accepted, rejected = split_rows(rows, cols, TABLE_KEYS[name])
-        staging = f"{schema}.{name}__staging"
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        ddl = ", ".join(f"{c} VARCHAR({MAX_VALUE_CHARS})" for c in cols)
-        spark.sql(f"CREATE TABLE {staging} ({ddl}) USING parquet")
-        accepted.select(*cols).write.insertInto(staging)
-        bad = rejected.select(F.lit(name).alias("table_name"), "seq", "reason",
-                              F.to_json(F.struct(*cols)).alias("row"))
-        quarantine = bad if quarantine is None else quarantine.unionByName(bad)
-    spark.sql(f"DROP TABLE IF EXISTS {schema}.quarantine__staging")
-    quarantine.write.format("parquet").saveAsTable(f"{schema}.quarantine__staging")
-    # every table is complete: swap them in
-    for name in list(TABLE_COLUMNS) + ["quarantine"]:
-        spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
-        spark.sql(f"ALTER TABLE {schema}.{name}__staging RENAME TO {schema}.{name}")
-    written = None
-    for name in TABLE_COLUMNS:
-        part = spark.table(f"{schema}.{name}").agg(F.count(F.lit(1)).alias("rows_written")) \
-            .withColumn("table_name", F.lit(name))
-        written = part if written is None else written.unionByName(part)
+        accepted.select(*cols, F.lit(load_id)).write.insertInto(f"{schema}.{name}_loads")
+        rejected.select(F.lit(name), "seq", "reason", F.to_json(F.struct(*cols)), F.lit(load_id)) \
+            .write.insertInto(f"{schema}.quarantine_loads")
+    publish(spark, schema, load_id)
+    written = reduce(DataFrame.unionByName, (spark.table(f"{schema}.{name}").agg(
+        F.count("*").alias("rows_written")).withColumn("table_name", F.lit(name)) for name in TABLE_COLUMNS))
     rejected = (spark.table(f"{schema}.quarantine").groupBy("table_name")
                 .agg(F.count(F.lit(1)).alias("rows_rejected")))
     return (written.join(rejected, "table_name", "left")
@@ -113,7 +125,8 @@ def load_table(spark: SparkSession, rows: DataFrame, table: str,
     missing = [c for c in TABLE_COLUMNS[table] if c not in rows.columns]
     if missing:
         raise ValueError(f"rows for {table!r} lack columns {missing}")
-    rows.select(*TABLE_COLUMNS[table]).write.insertInto(f"{schema}.{table}")
+    shown = spark.table(f"{schema}.published").agg(F.max("load_id")).first()[0]
+    rows.select(*TABLE_COLUMNS[table], F.lit(shown)).write.insertInto(f"{schema}.{table}_loads")
 
 
 def load_csv_table(spark: SparkSession, path: str, table: str,

@@ -11,7 +11,9 @@ from pyspark.sql import types as T
 
 from offerlens.functions.text import format_category_set, parse_category_set
 from offerlens.plans import quality
+from offerlens.sources import catalog
 from offerlens.sources.csv_files import positions_within, read_csv, write_csv
+from offerlens.sources.tables import Tables
 from offerlens.sources.vector_table import VectorTable
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
@@ -97,6 +99,26 @@ def test_rebuild_catalog_counts_and_rerun(spark, sf001):
     assert offers.groupBy("offer_id").count().where("count > 1").count() == 0
 
 
+def test_stopped_rebuild_leaves_the_old_catalog(spark, sf0001, tmp_path, monkeypatch):
+    t, schema = Tables(spark, sf0001), "catalog_stopped"
+    rebuild = lambda offers: catalog.rebuild_catalog(
+        spark, t.categories, t.brand_category, offers, schema, str(tmp_path / "db"))
+    state = lambda: [spark.table(f"{schema}.{name}").count() for name in (*catalog.TABLE_COLUMNS, "quarantine")]
+    rebuild(t.offers)
+    before = state()
+    failing = t.offers.withColumn("brand", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        rebuild(failing)  # categories and links are loaded by then
+    assert state() == before
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog, "publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            rebuild(t.offers.limit(10))  # everything is loaded by then
+    assert state() == before
+    rebuild(t.offers.limit(10))
+    assert state()[2] <= 10 and state()[0] == before[0]
+
+
 def test_load_csv_table_binds_by_name(spark, sf001):
     location = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "db")
     quality.rebuild_catalog(spark, sf001, "catalog_load", location)

@@ -6,14 +6,17 @@ sentence embedder, a zero-shot classifier and a language model.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offerlens.functions.embed import LexicalEmbedder, PandasEmbedder, check_same_embedder
+from offerlens.functions.embed import CachedEmbedder, LexicalEmbedder, PandasEmbedder, check_same_embedder
 from offerlens.functions.scoring import PandasLabelScorer
 from offerlens.operators import categorize as cat
 from offerlens.operators import recommend as rec
+from offerlens.plans import index
 from offerlens.sources.tables import Tables
 
 
@@ -134,11 +137,39 @@ def test_model_loads_once_per_worker(spark):
 
     def loader():
         loads.add(1)
-        return lambda texts: np.zeros((len(texts), 4))
+        return lambda texts: np.full((len(texts), 4), os.getpid() % 2**20)
 
     embedder = PandasEmbedder(loader, "counted", 4)
     texts = spark.range(64).selectExpr("string(id) as text").repartition(64)
+    workers = set()
     for _ in range(2):
-        embedder.embed(texts, "text", "v").collect()
-    # 128 tasks ran on at most a few workers per core
-    assert 1 <= loads.value <= 24
+        workers |= {r["v"][0] for r in embedder.embed(texts, "text", "v").collect()}
+    assert loads.value == len(workers)
+
+
+def test_cached_embedder_embeds_each_text_once(spark, sf0001, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    def loader():
+        def embed(texts):
+            calls.add(len(texts))
+            return _fake_embedder_loader()(texts)
+        return embed
+
+    plain = PandasEmbedder(_fake_embedder_loader, "org/fake", 8)
+    cached = CachedEmbedder(PandasEmbedder(loader, "org/fake", 8), str(tmp_path))
+    rows = spark.createDataFrame([("a",), ("bb",), ("a",), (None,), ("",)], "text string")
+    want = sorted(map(str, plain.embed(rows, "text", "v").collect()))
+    assert sorted(map(str, cached.embed(rows, "text", "v").collect())) == want and calls.value == 3
+    assert sorted(map(str, cached.embed(rows, "text", "v").collect())) == want and calls.value == 3
+
+    t = Tables(spark, sf0001)
+    first = index.build_index(spark, sf0001, str(tmp_path / "one"), cached).count()
+    texts = calls.value - 3
+    assert 0 < texts <= t.offers.select("offer").distinct().count()
+    assert index.build_index(spark, sf0001, str(tmp_path / "two"), cached).count() == first
+    assert calls.value == texts + 3  # nothing new to embed
+    index.search_offers(spark, sf0001, cached).count()
+    known = calls.value
+    index.search_offers(spark, sf0001, cached).count()
+    assert calls.value == known
