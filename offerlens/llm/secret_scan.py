@@ -32,13 +32,18 @@ class Rule:
         return hashlib.sha256(told.encode()).hexdigest()[:16]
 
 
-#: Assigned credentials, cloud access keys and long hexadecimal strings.  A short value
+#: Assigned credentials, cloud access keys and long hexadecimal strings, then heads of
+#: private keys, bearer tokens, logins inside addresses and signed web tokens.  A short value
 #: after a credential's name still ends the match, so its length is tested afterwards.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
                    r"([A-Za-z0-9+/_.=-]+)", 2, 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
+    Rule("private_key", r"-----BEGIN (?:[A-Z]+ ){0,2}PRIVATE KEY-----"),
+    Rule("bearer", r"(?i:bearer)\x20+([A-Za-z0-9._~+/=-]+)", 1, 20),
+    Rule("login", r"://[^\x20\x09-\x0D/:@]+:([^\x20\x09-\x0D/@]+)@", 1, 3),
+    Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 )
 SCANS = "blob string, rule string"
 FINDINGS = "blob string, rule string, start int, end int"

@@ -63,11 +63,13 @@ class SegmentEncoder(dict):
     A byte-level tokenizer never joins a word with the white space after it, so a
     text whose words are parted by single characters encodes to the ids of its
     segments in turn: a word with the blank or newline before it.  Other texts are
-    encoded whole.  The memory is emptied when it is full; that costs time only.
+    encoded whole.  The memory holds up to ``remember`` characters, with a hundred more
+    counted for each word.  It is emptied when full; that costs time only.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, remember: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, end_id: int, remember: int = 100 << 20):
         super().__init__()
+        self.held = 0
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.end, self.remember = np.uint32(end_id).tobytes(), remember
         self.width = 2 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
@@ -77,6 +79,10 @@ class SegmentEncoder(dict):
 
     def __missing__(self, segment: str) -> bytes:
         """Keys are words as split at blanks, so the blank before them is put back."""
+        self.held += len(segment) + 100
+        if self.held > self.remember:
+            self.clear()
+            self.held = len(segment) + 100
         ids = self[segment] = self.whole(segment if segment[:1] == "\n" else " " + segment)
         return ids
 
@@ -84,8 +90,6 @@ class SegmentEncoder(dict):
         """Token ids of the whole text and the end id."""
         if SPACE_RUN.search(text) or text[-1:] in (" ", "\n"):
             return np.frombuffer(self.whole(text) + self.end, "<u4")
-        if len(self) > self.remember:
-            self.clear()
         first, *rest = text.replace("\n", " \n").split(" ")
         return np.frombuffer(b"".join([self.whole(first), *map(self.__getitem__, rest), self.end]), "<u4")
 

@@ -224,7 +224,8 @@ def read_archives(files: DataFrame, folder: str, payloads: bool = True) -> DataF
             if held:
                 yield pa.RecordBatch.from_pylist(held, schema)
 
-    return files.select("file").repartition("file").mapInArrow(read, READ)
+    # names are tiny and archives are not, so the number of tasks is given
+    return files.select("file").repartition(max(1, files.count()), "file").mapInArrow(read, READ)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
