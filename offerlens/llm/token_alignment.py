@@ -27,15 +27,12 @@ from tokenizers import Tokenizer
 
 from offerlens.llm.packing import cut_by, gathered, pack, unpack
 from offerlens.llm.tables import stored
-from offerlens.llm.token_files import SPACE_RUN
+from offerlens.llm.token_files import single_spaced
 
 #: Bytes of text that are aligned at once, how many such pieces make a block, and pairs that one task counts.
 PIECE, PIECES, COUNTED = 1 << 20, 8, 1 << 22
 #: Characters of words whose ids a worker remembers, with about a hundred bytes for each word.
 REMEMBERED = 48 << 20
-#: White space that is neither a blank nor a line break, and runs of those two.
-OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
-RUNS = ["  ", " \n", "\n ", "\n\n"]
 ALIGNED = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
            "pairs binary, times binary")
 
@@ -73,12 +70,6 @@ class Side:
                              pa.large_binary())
 
 
-def single_spaced(text: str) -> bool:
-    """Whether single white-space characters part the words of ``text`` and none is around them."""
-    return not (text[:1].isspace() or text[-1:].isspace() or any(run in text for run in RUNS)
-                or any(c in text for c in OTHER_SPACE) and SPACE_RUN.search(text))
-
-
 def encode_all(texts: list[str], sides: tuple[Side, Side]) -> list[list[bytes]]:
     """Token ids of a blank and each text, for both sides.
 
