@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators import clicks
+from offerlens.operators import clicks, demand
 from offerlens.operators import search as srch
 from offerlens.operators.offers import load_offer_table
 from offerlens.operators.taxonomy import category_branch
@@ -132,3 +132,20 @@ def related_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each offer, the ten offers opened in most of the same sessions."""
     t = Tables(spark, tables_dir)
     return clicks.related_offers(t.opened_offers, t.requests, load_offer_table(t.offers))
+
+
+def unmet_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What users ask for, how often that leads to an opened offer, and how well offers match."""
+    t = Tables(spark, tables_dir)
+    return demand.unmet_demand(t.requests, load_offer_table(t.offers), t.opened_offers)
+
+
+def partner_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly count of shown and opened offers per store and per brand."""
+    t = Tables(spark, tables_dir)
+    return demand.partner_report(t.requests, load_offer_table(t.offers), t.opened_offers)
+
+
+def request_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misspelled requests with the far more frequent text that each one means."""
+    return demand.request_corrections(Tables(spark, tables_dir).requests)
