@@ -1,14 +1,16 @@
 """Score texts with a maximum-entropy language model whose weights grow with the text.
 
-The model predicts each word in two steps: its class, by a softmax over features
-of the two words before it (each word, the pair, and the skip over the nearer
-one), and the word within its class, by its share of the class's count.  Frequent
-words are in classes of similar frequency, the most frequent in one each; the
-others are spread over the last classes by a hash of the word.
-
-A feature has a weight for every class that followed it in training.  Features
+The model predicts each word in three steps: the group of its class and the class
+in that group, each by a softmax of eight outcomes over features of the two words
+before it (each word, the pair, and the skip over the nearer one), and the word
+within its class, by its share of the class's count.  Frequent words are in classes
+of similar frequency, the most frequent in one each; the others are spread over the
+last classes by a hash of the word.
+
+A feature has a weight for every outcome that followed it in training.  Features
 are named by a hash of their words, in a space many times larger than the number
-of words read, so hardly any two share their weights.
+of words read, so hardly any two share their weights.  Weights are kept in whole
+steps of ``UNIT``, so those that average out near zero vanish.
 
 Texts are cut into blocks.  Each block is trained on its own from zero weights,
 which are then averaged per feature, weighted by how often each block saw it.
@@ -18,10 +20,10 @@ hash, and every block gets back only those of the features it contains.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, count
 from math import ceil, log2
 from zlib import crc32
 
@@ -36,7 +38,11 @@ from offerlens.llm.tables import stored
 
 #: Follows the last word of every text; no word is empty.
 END = b""
-CLASSES = 64
+#: A class is one of ``WIDE`` in one of ``WIDE`` groups.  Node 0 chooses the group, node 1 + g within group g.
+WIDE = 8
+CLASSES, NODES = WIDE * WIDE, WIDE + 1
+UNIT = 1 / 8
+ONES = np.ones(WIDE, np.float32)
 #: Places per gradient step.
 STEP = 4096
 FLUSH = 1_000_000
@@ -44,7 +50,7 @@ FLUSH = 1_000_000
 BLOCK, RANGE = 8 << 20, 1 << 22
 #: A word is frequent from this share of all words on; that bounds how many are.
 FREQUENT = 1 / 50_000
-WEIGHTS = "seen binary, sizes binary, classes binary, weights binary"
+WEIGHTS = "seen binary, sizes binary, outcomes binary, weights binary"
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -54,7 +60,7 @@ def words(text: bytes | None) -> list[bytes]:
 
 def token_counts(texts: DataFrame) -> DataFrame:
     """Count every token of ``texts`` (text binary): word, n."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
 
         def told() -> pa.RecordBatch:
@@ -69,7 +75,7 @@ def token_counts(texts: DataFrame) -> DataFrame:
                     seen.clear()
         yield told()
 
-    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(tally, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -102,7 +108,9 @@ class Vocabulary:
         # rare words count one more than seen, and one more word stands for all unseen ones
         sums = np.append(sums, self.rare.sum(axis=1) + 1)
         self.class_logs = np.log10(np.maximum(sums, 1))
-        self.bias = np.log((sums + 1) / (sums + 1).sum()).astype(np.float32)
+        share = (np.append(sums, np.zeros(CLASSES - len(sums))) + 1).reshape(WIDE, WIDE)
+        share = np.vstack([share.sum(axis=1), share])
+        self.bias = np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32)
         self.places = {word: k for k, word in enumerate(self.listed)}
 
     def look_up(self, found: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -193,77 +201,104 @@ def read_block(data: bytes, vocabulary: Vocabulary, bits: int) -> Block:
     docs = pa.ipc.open_stream(data).read_all()
     texts = [words(t.as_py()) for t in docs["text"]]
     sizes = np.array([len(t) for t in texts], np.int64)
-    coded = pa.array(list(chain.from_iterable(texts)), pa.large_binary()).dictionary_encode()
-    ids, found = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    numbers = defaultdict(count().__next__)
+    ids = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
+    found = list(numbers)
     known = vocabulary.look_up(found)
-    starts = np.cumsum(sizes) - sizes
-    near, far = np.roll(known[0][ids], 1), np.roll(known[0][ids], 2)
-    near[starts], far[starts] = 1, 2  # no feature reaches into the text before
-    far[starts[sizes > 1] + 1] = 1
+    starts, begin = np.cumsum(sizes) - sizes, len(found)
+    near, far = np.roll(ids, 1), np.roll(ids, 2)
+    near[starts], far[starts] = begin, begin + 1  # no feature reaches into the text before
+    far[starts[sizes > 1] + 1] = begin
     odd = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                   0xD6E8FEB86659FD93)]
-    mixed = np.stack([near * odd[0], far * odd[1], near * odd[2] + far * odd[3]])
-    keys, features = np.unique(mixed >> np.uint64(64 - bits), return_inverse=True)
-    return Block(docs, sizes, found, ids, known, keys.astype(np.int64), features.reshape(3, -1).astype(np.int32))
+    hashes = np.append(known[0], np.array([1, 2], np.uint64))
+    mixed = np.concatenate([hashes * odd[0], hashes * odd[1], hashes[near] * odd[2] + hashes[far] * odd[3]])
+    keys, ranks = ranked((mixed >> np.uint64(64 - bits)).astype(np.int64))
+    features = np.stack([ranks[near], ranks[far + len(hashes)], ranks[2 * len(hashes):]])
+    return Block(docs, sizes, found, ids, known, keys, features)
 
 
-def log_classes(scores: np.ndarray) -> np.ndarray:
-    """Natural log probability of every class from its score, one row per place."""
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return scores
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and the place of every value among them."""
+    shift = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + shift > 63:
+        return np.unique(values, return_inverse=True)
+    both = np.sort((values << shift) + np.arange(len(values)))  # faster than to sort places
+    ordered = both >> shift
+    new = np.diff(ordered, prepend=-1) > 0
+    ranks = np.empty(len(values), np.int32)
+    ranks[both & ((1 << shift) - 1)] = np.cumsum(new, dtype=np.int32) - 1
+    return ordered[new], ranks
 
 
-def by_row(row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places with a row above zero by row, where each row's places begin, and the rows."""
-    both = np.sort(row.astype(np.int64) * STEP + np.arange(len(row)))  # faster than to sort places
-    both = both[np.searchsorted(both, STEP):]
-    ordered, order = both // STEP, both % STEP
-    first = np.flatnonzero(np.diff(ordered, prepend=0))
-    return order, first, ordered[first]
+def choices(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes that lead to each class and the outcome at each of them, two to a row."""
+    group, inner = np.divmod(classes, WIDE)
+    return np.stack([np.zeros_like(group), group + 1], axis=1), np.stack([group, inner], axis=1)
 
 
 def train_block(features: np.ndarray, classes: np.ndarray, distinct: int, bias: np.ndarray,
                 rate: float) -> tuple[np.ndarray, ...]:
     """Gradient steps over the places of a block, from zero weights.
 
-    Returns how often each of the ``distinct`` features was seen, and the feature,
-    class and weight of every pair seen, by feature.
+    Returns how often each of the ``distinct`` features was seen and how many
+    outcomes followed it, then feature by feature each such outcome (``WIDE`` times
+    its node, plus its number there) and its weight.
     """
     seen = np.bincount(features.ravel(), minlength=distinct)
     # a feature seen once has no weight yet when it is met, so only the others need a row;
-    # it takes one step of full size towards its class
-    row_of = np.where(seen > 1, np.cumsum(seen > 1), 0).astype(np.int32)
+    # it takes one step of full size towards its outcomes
+    row_of = np.where(seen > 1, np.cumsum(seen > 1), 0).astype(np.int32) * NODES
     several = np.flatnonzero(seen > 1)
-    weights = np.zeros((len(several) + 1, CLASSES), np.float32)
+    weights = np.zeros(((len(several) + 1) * NODES, WIDE), np.float32)
     squares, met = np.full_like(weights, 1e-2), np.zeros(weights.shape, bool)
+    nodes, outcomes = choices(classes)
     for kind in features:
-        met[row_of[kind], classes] = True
-    met[0] = False
+        met[row_of[kind][:, None] + nodes, outcomes] = True
+    met[:NODES] = False
+    last = np.zeros(len(weights), np.int32)
     for k in range(0, len(classes), STEP):
-        rows, own = row_of[features[:, k:k + STEP]], classes[k:k + STEP]
-        error = weights[rows[0]] + weights[rows[1]]
-        error += weights[rows[2]]
-        error = np.exp(log_classes(error + bias))
+        node, own = nodes[k:k + STEP].ravel(), outcomes[k:k + STEP].ravel()
+        rows = np.repeat(row_of[features[:, k:k + STEP]], 2, axis=1) + node
+        error = bias.take(node, axis=0)
+        for row in rows:
+            error += weights.take(row, axis=0)
+        np.exp(error, out=error)
+        error /= (error @ ONES)[:, None]
         error[np.arange(len(own)), own] -= 1
         for row in rows:
-            order, first, touched = by_row(row)
-            if len(order):
-                slope = np.add.reduceat(error[order], first)
-                slope *= met[touched]
-                square = squares[touched]
-                square += slope * slope
-                squares[touched] = square
-                slope *= rate
-                slope /= np.sqrt(square, out=square)
-                weights[touched] -= slope
-    at, of = np.nonzero(met)
+            held = np.flatnonzero(row >= NODES)
+            row, place = row[held], np.arange(len(held), dtype=np.int32)
+            # places that share a row are told by the last of them
+            last[row] = place
+            teller = last[row]
+            tells = teller == place
+            touched, group = row[tells], (np.cumsum(tells) - 1)[teller]
+            slope = np.bincount((group[:, None] * WIDE + np.arange(WIDE)).ravel(), error.take(held, axis=0).ravel(),
+                                len(touched) * WIDE).reshape(-1, WIDE).astype(np.float32)
+            slope *= met.take(touched, axis=0)
+            square = squares.take(touched, axis=0)
+            square += slope * slope
+            squares[touched] = square
+            slope *= rate
+            slope /= np.sqrt(square, out=square)
+            weights[touched] = weights.take(touched, axis=0) - slope
     once = [np.flatnonzero(seen[kind] == 1) for kind in features]
-    place = np.concatenate(once)
-    feature = np.concatenate([several[at - 1], *(kind[p] for kind, p in zip(features, once))])
-    order = np.argsort(feature, kind="stable")
-    return (seen, feature[order], np.concatenate([of, classes[place]])[order],
-            np.concatenate([weights[at, of], np.full(len(place), rate, np.float32)])[order])
+    place, single = np.concatenate(once), np.concatenate([kind[p] for kind, p in zip(features, once)])
+    sizes = np.zeros(distinct, np.int64)
+    sizes[several], sizes[single] = met.reshape(-1, NODES * WIDE)[1:].sum(axis=1), 2
+    at, first = np.flatnonzero(met), (np.cumsum(sizes) - sizes)[single]
+    single = np.zeros(sizes.sum(), bool)
+    single[first] = single[first + 1] = True
+    codes, learned = np.empty(len(single), np.uint8), np.full(len(single), rate, np.float32)
+    codes[~single], learned[~single] = at % (NODES * WIDE), weights.ravel()[at]
+    codes[first], codes[first + 1] = (nodes[place] * WIDE + outcomes[place]).T
+    return seen, sizes, codes, learned
+
+
+def in_units(weights: np.ndarray) -> np.ndarray:
+    """Weights as whole numbers of ``UNIT``, in a byte each."""
+    return np.clip(np.rint(weights / UNIT), -127, 127).astype(np.int8)
 
 
 def _planes(values: np.ndarray, kind: str) -> bytes:
@@ -283,8 +318,8 @@ def learned_weights(blocks: DataFrame, vocabulary: Vocabulary, rate: float = 0.5
     """Train on the documents of ``blocks`` that are not held out.
 
     Returns, for every block and range of the weight table, the weights of the
-    block's features in that range: block, range, sizes (classes per feature),
-    classes and weights.
+    block's features in that range: block, range, sizes (outcomes per feature),
+    outcomes and weights.
     """
     sightings = 3 * max(vocabulary.total, 1)
     # at least sixteen places in the table for every feature that there can be
@@ -297,46 +332,47 @@ def learned_weights(blocks: DataFrame, vocabulary: Vocabulary, rate: float = 0.5
             for number, data in zip(batch["block"], batch["docs"]):
                 block = read_block(data.as_py(), vocabulary, bits)
                 learn = np.repeat(~block.docs["held_out"].to_numpy(), block.sizes)
-                seen, feature, classes, weights = train_block(
+                seen, sizes, outcomes, weights = train_block(
                     block.features[:, learn], block.known[1][block.ids[learn]], len(block.keys),
                     vocabulary.bias, rate)
-                sizes = np.bincount(feature, minlength=len(seen))
                 cuts = np.searchsorted(block.keys, np.arange(ranges + 1) * width)
                 inner = np.append(0, np.cumsum(sizes))[cuts]
                 rows = [(k, *cuts[k:k + 2], *inner[k:k + 2]) for k in range(ranges) if cuts[k] < cuts[k + 1]]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([number.as_py()] * len(rows), pa.int64()),
                     pa.array([r[0] for r in rows], pa.int32()),
-                    pa.array([_planes(np.diff(block.keys[a:b], prepend=k * width), "<u8")
+                    pa.array([_planes(np.diff(block.keys[a:b], prepend=k * width), "<i8")
                               for k, a, b, _, _ in rows], pa.binary()),
                     pa.array([_planes(seen[a:b], "<u4") for _, a, b, _, _ in rows], pa.binary()),
                     pa.array([_planes(sizes[a:b], "u1") for _, a, b, _, _ in rows], pa.binary()),
-                    pa.array([_planes(classes[a:b], "u1") for *_, a, b in rows], pa.binary()),
-                    pa.array([_planes(weights[a:b], "<f2") for *_, a, b in rows], pa.binary())],
-                    ["block", "range", "keys", "seen", "sizes", "classes", "weights"])
+                    pa.array([_planes(outcomes[a:b], "u1") for *_, a, b in rows], pa.binary()),
+                    pa.array([_planes(in_units(weights[a:b]), "i1") for *_, a, b in rows], pa.binary())],
+                    ["block", "range", "keys", "seen", "sizes", "outcomes", "weights"])
 
     def average(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
         column = lambda name, kind: [_numbers(x.as_py(), kind) for x in table[name]]
-        keys = [np.cumsum(k) for k in column("keys", "<u8")]
+        keys = [np.cumsum(k) for k in column("keys", "<i8")]
         ends = np.cumsum([len(k) for k in keys])[:-1]
-        distinct, feature = np.unique(np.concatenate(keys), return_inverse=True)
+        distinct, feature = ranked(np.concatenate(keys))
         seen = np.concatenate(column("seen", "<u4")).astype(np.float64)
         sizes = np.concatenate(column("sizes", "u1")).astype(np.int64)
-        pairs, pair = np.unique(np.repeat(feature, sizes) * CLASSES + np.concatenate(column("classes", "u1")),
-                                return_inverse=True)
-        sums = np.bincount(pair, np.concatenate(column("weights", "<f2")) * np.repeat(seen, sizes), len(pairs))
-        means = sums / np.bincount(feature, seen, len(distinct))[pairs // CLASSES]
-        size = np.bincount(pairs // CLASSES, minlength=len(distinct))
+        pairs, pair = ranked(np.repeat(feature.astype(np.int64) * (NODES * WIDE), sizes)
+                             + np.concatenate(column("outcomes", "u1")))
+        sums = np.bincount(pair, np.concatenate(column("weights", "i1")) * np.repeat(seen, sizes), len(pairs))
+        means = np.rint(sums / np.bincount(feature, seen, len(distinct))[pairs // (NODES * WIDE)]).astype(np.int8)
+        pairs, means = pairs[means != 0], means[means != 0]
+        size = np.bincount(pairs // (NODES * WIDE), minlength=len(distinct))
         first, size = (np.cumsum(size) - size)[feature], size[feature]
         after = np.cumsum(size)
         taken = np.repeat(first - after + size, size) + np.arange(size.sum())
         inner = np.append(0, after)[ends]
+        outcomes = (pairs % (NODES * WIDE)).astype(np.uint8)
         return pa.table({
             "block": table["block"], "range": table["range"],
             "sizes": pa.array([_planes(x, "u1") for x in np.split(size, ends)], pa.binary()),
-            "classes": pa.array([_planes(x, "u1") for x in np.split(pairs[taken] % CLASSES, inner)], pa.binary()),
-            "weights": pa.array([_planes(x, "<f2") for x in np.split(means[taken], inner)], pa.binary())})
+            "outcomes": pa.array([_planes(x, "u1") for x in np.split(outcomes[taken], inner)], pa.binary()),
+            "weights": pa.array([_planes(x, "i1") for x in np.split(means[taken], inner)], pa.binary())})
 
     return blocks.mapInArrow(train, f"block long, range int, keys binary, {WEIGHTS}").groupBy("range") \
         .applyInArrow(average, f"block long, range int, {WEIGHTS.partition(', ')[2]}")
@@ -347,32 +383,17 @@ def table_bits(vocabulary: Vocabulary) -> int:
     return max(24, ceil(log2(3 * max(vocabulary.total, 1))) + 4)
 
 
-class Weights:
-    """Weights of a block's features: a row for those with many classes, two places for the rest."""
-
-    def __init__(self, sizes: np.ndarray, classes: np.ndarray, weights: np.ndarray):
-        many, first = sizes > 2, np.cumsum(sizes) - sizes
-        self.row_of = np.where(many, np.cumsum(many), 0)
-        self.rows = np.zeros((many.sum() + 1, CLASSES), np.float32)
-        inside = np.repeat(many, sizes)
-        self.rows[np.repeat(self.row_of, sizes)[inside], classes[inside]] = weights[inside]
-        self.few = []
-        for k in range(2):
-            has = np.flatnonzero(~many & (sizes > k))
-            of, weight = np.zeros(len(sizes), np.uint8), np.zeros(len(sizes), np.float32)
-            of[has], weight[has] = classes[first[has] + k], weights[first[has] + k]
-            self.few.append((of, weight))
-
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        """Sum of the features' weights for every class, one row per place."""
-        rows = self.row_of[features]
-        scores = self.rows[rows[0]] + self.rows[rows[1]]
-        scores += self.rows[rows[2]]
-        places = np.arange(features.shape[1])
-        for kind in features:
-            for of, weight in self.few:
-                scores[places, of[kind]] += weight[kind]
-        return scores
+def log_shares(features: np.ndarray, classes: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Natural log probability of the class at every place; ``weights`` has a row per feature and node."""
+    nodes, outcomes = (x.ravel() for x in choices(classes))
+    rows = np.repeat(features.astype(np.int64) * NODES, 2, axis=1) + nodes
+    scores = weights.take(rows[0], axis=0).astype(np.float32)
+    scores += weights.take(rows[1], axis=0)
+    scores += weights.take(rows[2], axis=0)
+    scores *= UNIT
+    scores += bias.take(nodes, axis=0)
+    own = scores[np.arange(len(nodes)), outcomes]
+    return (own - np.log(np.exp(scores, out=scores) @ ONES)).reshape(-1, 2).sum(axis=1)
 
 
 def score_blocks(blocks: DataFrame, weights: DataFrame, vocabulary: Vocabulary, counts: DataFrame,
@@ -390,14 +411,14 @@ def score_blocks(blocks: DataFrame, weights: DataFrame, vocabulary: Vocabulary,
     def score(packed: pa.Table, learned: pa.Table) -> pa.Table:
         learned = learned.sort_by("range")
         block = read_block(packed["docs"][0].as_py(), vocabulary, bits)
-        table = Weights(*(np.concatenate([_numbers(x.as_py(), kind) for x in learned[name]]) for name, kind in (
-            ("sizes", "u1"), ("classes", "u1"), ("weights", "<f2"))))
+        sizes, outcomes, units = (np.concatenate([_numbers(x.as_py(), kind) for x in learned[name]])
+                                  for name, kind in (("sizes", "u1"), ("outcomes", "u1"), ("weights", "i1")))
+        table = np.zeros((len(sizes) * NODES, WIDE), np.int8)
+        table.ravel()[np.repeat(np.arange(len(sizes)) * (NODES * WIDE), sizes) + outcomes] = units
         _, classes, shares, logs, listed = (x[block.ids] for x in block.known)
         model = np.empty(len(block.ids))
         for k in range(0, len(model), STEP):
-            own = classes[k:k + STEP]
-            model[k:k + STEP] = log_classes(table.scores(block.features[:, k:k + STEP]) + vocabulary.bias)[
-                np.arange(len(own)), own]
+            model[k:k + STEP] = log_shares(block.features[:, k:k + STEP], classes[k:k + STEP], table, vocabulary.bias)
         starts = np.cumsum(block.sizes) - block.sizes
         sums = [np.add.reduceat(x, starts) for x in (listed.astype(np.int64), logs, model / np.log(10) + shares)]
         unlisted = np.flatnonzero(~listed)

@@ -25,7 +25,7 @@ def pair_docs(make_docs):
         pairs = [(draw.randrange(200), draw.randrange(200)) for _ in range(100)]
         rows.append((k, " ".join(f"a{a} b{b} {'yes' if answer[a, b] != (k in swapped) else 'no'}"
                                  for a, b in pairs) + f" only{k} rare{k % 900}"))
-    return make_docs(rows).repartition(2).localCheckpoint()
+    return make_docs(rows).repartition(2)
 
 
 def test_many_pairs_keep_weights_of_their_own(pair_docs):
