@@ -12,7 +12,8 @@ are named by a hash of their words, in a space many times larger than the number
 of words read, so hardly any two share their weights.  Weights are kept in whole
 steps of ``UNIT``, so those that average out near zero vanish.
 
-Texts are cut into blocks.  Each block is trained on its own from zero weights,
+Texts are cut into blocks of numbered words.  The counts of all words are summed
+by range of the words' hash, and every block gets back those of its own words.  Each block is trained on its own from zero weights,
 which are then averaged per feature, weighted by how often each block saw it.
 The weights of all features outgrow any one task: they are summed by range of the
 hash, and every block gets back only those of the features it contains.
@@ -20,12 +21,11 @@ hash, and every block gets back only those of the features it contains.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain, count
 from math import ceil, log2
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -45,11 +45,12 @@ UNIT = 1 / 8
 ONES = np.ones(WIDE, np.float32)
 #: Places per gradient step.
 STEP = 4096
-FLUSH = 1_000_000
 #: Bytes of text in a block, and sightings of features in a range of the weight table.
 BLOCK, RANGE = 8 << 20, 1 << 22
 #: A word is frequent from this share of all words on; that bounds how many are.
 FREQUENT = 1 / 50_000
+#: Rare words are counted by this many values of their hash; every number of rare classes divides it.
+SHARES = 840
 WEIGHTS = "seen binary, sizes binary, outcomes binary, weights binary"
 
 
@@ -58,36 +59,123 @@ def words(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def token_counts(texts: DataFrame) -> DataFrame:
-    """Count every token of ``texts`` (text binary): word, n."""
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
+def cut_blocks(docs: DataFrame) -> DataFrame:
+    """Pack ``docs`` (text binary, held_out and any others) into stored blocks of about ``BLOCK`` bytes of text.
+
+    A block has its distinct words, the number of each word in the texts, and the
+    other columns with the size of each text; ``learned`` counts its training words.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, size = TaskContext.get().partitionId() << 32, [], 0
+        numbers, ids = defaultdict(count().__next__), []
 
-        def told() -> pa.RecordBatch:
+        def packed() -> pa.RecordBatch:
+            table, sink = pa.Table.from_batches(held).combine_chunks(), pa.BufferOutputStream()
+            table = table.append_column("size", pa.array([len(x) for x in ids], pa.int64()))
+            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(table)
+            learned = sum(len(x) for x, out in zip(ids, table["held_out"].to_pylist()) if not out)
             return pa.RecordBatch.from_arrays(
-                [pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+                [pa.array([block], pa.int64()), pa.array([learned], pa.int64()),
+                 *(pa.array([x], pa.binary()) for x in (
+                     sink.getvalue().to_pybytes(), _packed_words(numbers), _planes(np.concatenate(ids), "<u4")))],
+                ["block", "learned", "docs", "words", "ids"])
+
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                held.append(part.drop_columns(["text"]))
+                for text in part["text"]:
+                    found = words(text := text.as_py())
+                    ids.append(np.fromiter(map(numbers.__getitem__, found), np.uint32, len(found)))
+                    size += len(text or b"")
+                if size >= BLOCK:
+                    yield packed()
+                    block, held, size = block + 1, [], 0
+                    numbers, ids = defaultdict(count().__next__), []
+        if held:
+            yield packed()
 
+    return stored(docs.mapInArrow(pack, "block long, learned long, docs binary, words binary, ids binary"),
+                  "text-blocks")
+
+
+def hashes_of(found: list[bytes]) -> np.ndarray:
+    """A hash of 64 bits for every word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+
+
+def count_words(blocks: DataFrame, total: int) -> DataFrame:
+    """Count the words of ``blocks`` in all their training text, which has ``total`` words.
+
+    Returns, for every block and range of hashes, the counts of the block's words in
+    that range, in their order in the block.  Block -1 has each range's frequent words
+    with their counts, and the sightings and then the number of its rare words by hash.
+    """
+    ranges, least = word_ranges(total), total * FREQUENT
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(words(text.as_py()))
-                if len(seen) > FLUSH:
-                    yield told()
-                    seen.clear()
-        yield told()
+            for row in batch.to_pylist():
+                found, docs = _unpacked_words(row["words"]), pa.ipc.open_stream(row["docs"]).read_all()
+                learn = np.repeat(~docs["held_out"].to_numpy(), docs["size"].to_numpy())
+                seen = np.bincount(_numbers(row["ids"], "<u4")[learn], minlength=len(found))
+                parts = [(k, part) for k, part in enumerate(by_range(hashes_of(found), ranges)) if len(part)]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([row["block"]] * len(parts), pa.int64()), pa.array([k for k, _ in parts], pa.int32()),
+                    pa.array([_packed_words([found[i] for i in part]) for _, part in parts], pa.binary()),
+                    pa.array([_planes(seen[part], "<u4") for _, part in parts], pa.binary())],
+                    ["block", "range", "words", "counts"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        numbers, ids = defaultdict(count().__next__), []
+        for data in table["words"]:
+            found = _unpacked_words(data.as_py())
+            ids.append(np.fromiter(map(numbers.__getitem__, found), np.int64, len(found)))
+        sums = np.bincount(np.concatenate(ids), np.concatenate(
+            [_numbers(x.as_py(), "<u4") for x in table["counts"]])).astype(np.int64)
+        found, often = list(numbers), (sums >= least) & (sums > 0)
+        rare = ~often & (sums > 0)
+        share = share_of(hashes_of(found))[rare]
+        return pa.table({
+            "block": pa.array([*table["block"].to_pylist(), -1], pa.int64()),
+            "range": pa.array([*table["range"].to_pylist(), table["range"][0].as_py()], pa.int32()),
+            "counts": pa.array([_planes(x, "<i8") for x in (*(sums[x] for x in ids), sums[often])], pa.binary()),
+            "frequent": pa.array([None] * len(ids) + [[found[i] for i in np.flatnonzero(often)]],
+                                 pa.list_(pa.binary())),
+            "rare": pa.array([None] * len(ids) + [np.concatenate([
+                np.bincount(share, sums[rare], SHARES), np.bincount(share, minlength=SHARES)]).astype(np.int64)],
+                pa.list_(pa.int64()))})
+
+    return stored(blocks.mapInArrow(tally, "block long, range int, words binary, counts binary").groupBy("range")
+                  .applyInArrow(add_up, "block long, range int, counts binary, frequent array<binary>, "
+                                        "rare array<long>"), "word-counts")
+
+
+def word_ranges(total: int) -> int:
+    """Number of ranges that the counts of ``total`` words are summed in."""
+    return max(8, ceil(total / RANGE))
+
+
+def by_range(hashes: np.ndarray, ranges: int) -> list[np.ndarray]:
+    """Places of the hashes in each range, in order."""
+    of = (hashes % np.uint64(ranges)).astype(np.int64)
+    return np.split(np.argsort(of, kind="stable"), np.cumsum(np.bincount(of, minlength=ranges))[:-1])
 
-    return texts.mapInArrow(tally, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+def share_of(hashes: np.ndarray) -> np.ndarray:
+    """Which of the ``SHARES`` of rare words each hash is in."""
+    return ((hashes >> np.uint64(32)) % np.uint64(SHARES)).astype(np.int64)
 
 
 @dataclass
 class Vocabulary:
-    """Counts and classes of words; ``listed`` holds the most frequent ones with their counts.
+    """Counts and classes of words; ``frequent`` holds the frequent ones with their counts.
 
-    The first ``frequent`` listed words have classes by frequency.  ``rare`` has the
-    number of sightings and of distinct words in each class of the other words.
+    ``rare`` has the number of sightings in each class of the other words.
     """
 
-    listed: dict[bytes, int]
-    frequent: int
+    frequent: dict[bytes, int]
     rare: np.ndarray
     total: int
     distinct: int
@@ -98,89 +186,43 @@ class Vocabulary:
     def __post_init__(self):
         """Class by share of the frequent words' counts, from frequent to rare."""
         self.first_rare = CLASSES - len(self.rare)
-        self.counts = np.array([*self.listed.values(), 0], np.int64)  # the last one is for unlisted words
-        counts = self.counts[:self.frequent]
+        counts = np.array(list(self.frequent.values()), np.int64)
         mass = np.cumsum(counts) - counts / 2
         order = np.unique((mass / max(counts.sum(), 1) * self.first_rare * 1.5).astype(np.int64),
                           return_inverse=True)[1]
         self.classes = np.minimum(order, self.first_rare - 1)
         sums = np.bincount(self.classes, counts, self.first_rare)
         # rare words count one more than seen, and one more word stands for all unseen ones
-        sums = np.append(sums, self.rare.sum(axis=1) + 1)
+        sums = np.append(sums, self.rare + 1)
         self.class_logs = np.log10(np.maximum(sums, 1))
-        share = (np.append(sums, np.zeros(CLASSES - len(sums))) + 1).reshape(WIDE, WIDE)
+        share = (sums + 1).reshape(WIDE, WIDE)
         share = np.vstack([share.sum(axis=1), share])
         self.bias = np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32)
-        self.places = {word: k for k, word in enumerate(self.listed)}
-
-    def look_up(self, found: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Of each word: hash, class, log10 share of its class, log10 count plus one, and if listed.
+        self.places = {word: k for k, word in enumerate(self.frequent)}
 
-        An unlisted word's count is left out of both logs.
-        """
-        place = np.array([self.places.get(w, -1) for w in found], np.int64)
-        count = self.counts[place]
-        often = (place >= 0) & (place < self.frequent)
-        classes = np.array([crc32(w) for w in found], np.int64) % len(self.rare) + self.first_rare
+    def look_up(self, found: list[bytes], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Class of each word, and whether it is frequent."""
+        place = np.fromiter((self.places.get(w, -1) for w in found), np.int64, len(found))
+        classes, often = share_of(hashes) % len(self.rare) + self.first_rare, place >= 0
         classes[often] = self.classes[place[often]]
-        logs = np.log10(count + 1)
-        return (np.array([xxhash.xxh3_64_intdigest(w) for w in found], np.uint64), classes,
-                np.where(often, np.log10(np.maximum(count, 1)), logs) - self.class_logs[classes],
-                logs, place >= 0)
-
-
-def read_vocabulary(counts: DataFrame, listed: int = 200_000) -> Vocabulary:
-    """The vocabulary of ``token_counts``.
-
-    ``listed`` bounds the words that go to the driver and every task, beyond the
-    frequent ones; it saves look-ups in ``counts`` and changes no score.
-    """
-    # words by eighths of a doubling of their count; the driver gets whole steps, most frequent first
-    step = (F.log2("n") * 8).cast("int")
-    steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.sum("n").alias("n")) \
-        .orderBy(F.desc("step")).collect()
-    total, distinct = sum(r["n"] for r in steps), sum(r["words"] for r in steps)
-    least = max(0, ceil(log2(max(total * FREQUENT, 1)) * 8))
-    sizes = np.cumsum([r["words"] for r in steps])
-    lowest = min([r["step"] for r, size in zip(steps, sizes) if size <= listed or r["step"] >= least],
-                 default=least)
-    top = counts.where(step >= lowest).collect()
-    top.sort(key=lambda r: (-r["n"], bytes(r["word"])))
+        return classes, often
+
+
+def read_vocabulary(counts: DataFrame, total: int) -> Vocabulary:
+    """The vocabulary of ``count_words``; at most 1 / ``FREQUENT`` words go to the driver."""
+    sums = counts.where("block = -1")
+    top = [(bytes(word), n) for r in sums.where(F.size("frequent") > 0).select("frequent", "counts").collect()
+           for word, n in zip(r["frequent"], _numbers(bytes(r["counts"]), "<i8").tolist())]
+    top.sort(key=lambda x: (-x[1], x[0]))
+    rare = np.zeros(2 * SHARES, np.int64)
+    for r in sums.select(F.posexplode("rare").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).collect():
+        rare[r["at"]] = r["n"]
+    seen, distinct = rare.reshape(2, SHARES)
     # the rare words' share of the classes is their share of the text, up to an eighth
-    share = sum(r["n"] for r in steps if r["step"] < least) / max(total, 1)
-    rare = np.zeros((min(max(round(share * CLASSES), 1), CLASSES // 8), 2), np.int64)
-    for r in counts.where(step < least).groupBy((F.crc32("word") % len(rare)).alias("class")).agg(
-            F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        rare[r["class"]] = r["n"], r["words"]
-    frequent = sum(r["words"] for r in steps if r["step"] >= least)
-    return Vocabulary({bytes(r["word"]): r["n"] for r in top}, frequent, rare, total, distinct)
-
-
-def cut_blocks(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` into stored blocks of about ``BLOCK`` bytes of text: block, docs."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held, size = TaskContext.get().partitionId() << 32, [], 0
-
-        def packed() -> pa.RecordBatch:
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(
-                    compression="zstd")) as out:
-                out.write_table(pa.Table.from_batches(held).combine_chunks())
-            return pa.RecordBatch.from_arrays(
-                [pa.array([block], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
-                ["block", "docs"])
-
-        for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                held.append(batch.slice(at, 64))
-                size += sum(len(t.as_py() or b"") for t in held[-1]["text"])
-                if size >= BLOCK:
-                    yield packed()
-                    block, held, size = block + 1, [], 0
-        if held:
-            yield packed()
-
-    return stored(docs.mapInArrow(pack, "block long, docs binary"), "text-blocks")
+    classes = min(max(round(int(seen.sum() + distinct.sum()) / max(total, 1) * CLASSES), 1), CLASSES // 8)
+    of = np.arange(SHARES) % classes
+    return Vocabulary(dict(top), np.bincount(of, seen + distinct, classes).astype(np.int64), total,
+                      len(top) + int(distinct.sum()))
 
 
 @dataclass
@@ -189,33 +231,29 @@ class Block:
 
     docs: pa.Table
     sizes: np.ndarray
-    words: list[bytes]
     ids: np.ndarray
-    known: tuple[np.ndarray, ...]
+    hashes: np.ndarray
+    classes: np.ndarray
+    often: np.ndarray
     keys: np.ndarray
     features: np.ndarray
 
 
-def read_block(data: bytes, vocabulary: Vocabulary, bits: int) -> Block:
-    """Unpack a block; ``keys`` are its distinct features' hashes of ``bits`` bits, in order."""
-    docs = pa.ipc.open_stream(data).read_all()
-    texts = [words(t.as_py()) for t in docs["text"]]
-    sizes = np.array([len(t) for t in texts], np.int64)
-    numbers = defaultdict(count().__next__)
-    ids = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
-    found = list(numbers)
-    known = vocabulary.look_up(found)
+def read_block(block: dict[str, bytes], vocabulary: Vocabulary, bits: int) -> Block:
+    """Unpack a row of ``cut_blocks``; ``keys`` are its distinct features' hashes of ``bits`` bits, in order."""
+    docs, found = pa.ipc.open_stream(block["docs"]).read_all(), _unpacked_words(block["words"])
+    ids, sizes, hashes = _numbers(block["ids"], "<u4").astype(np.int64), docs["size"].to_numpy(), hashes_of(found)
     starts, begin = np.cumsum(sizes) - sizes, len(found)
     near, far = np.roll(ids, 1), np.roll(ids, 2)
     near[starts], far[starts] = begin, begin + 1  # no feature reaches into the text before
     far[starts[sizes > 1] + 1] = begin
     odd = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                   0xD6E8FEB86659FD93)]
-    hashes = np.append(known[0], np.array([1, 2], np.uint64))
-    mixed = np.concatenate([hashes * odd[0], hashes * odd[1], hashes[near] * odd[2] + hashes[far] * odd[3]])
+    known = np.append(hashes, np.array([1, 2], np.uint64))
+    mixed = np.concatenate([known * odd[0], known * odd[1], known[near] * odd[2] + known[far] * odd[3]])
     keys, ranks = ranked((mixed >> np.uint64(64 - bits)).astype(np.int64))
-    features = np.stack([ranks[near], ranks[far + len(hashes)], ranks[2 * len(hashes):]])
-    return Block(docs, sizes, found, ids, known, keys, features)
+    features = np.stack([ranks[near], ranks[far + len(known)], ranks[2 * len(known):]])
+    return Block(docs, sizes, ids, hashes, *vocabulary.look_up(found, hashes), keys, features)
 
 
 def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -314,6 +352,15 @@ def _numbers(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(size, count).T.copy().view(kind).ravel()
 
 
+def _packed_words(found: Iterable[bytes]) -> bytes:
+    """Compress words; none of them has a line break."""
+    return _planes(np.frombuffer(b"\n".join(found), np.uint8), "u1")
+
+
+def _unpacked_words(data: bytes) -> list[bytes]:
+    return _numbers(data, "u1").tobytes().split(b"\n")
+
+
 def learned_weights(blocks: DataFrame, vocabulary: Vocabulary, rate: float = 0.5) -> DataFrame:
     """Train on the documents of ``blocks`` that are not held out.
 
@@ -329,24 +376,24 @@ def learned_weights(blocks: DataFrame, vocabulary: Vocabulary, rate: float = 0.5
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, data in zip(batch["block"], batch["docs"]):
-                block = read_block(data.as_py(), vocabulary, bits)
+            for row in batch.to_pylist():
+                block = read_block(row, vocabulary, bits)
                 learn = np.repeat(~block.docs["held_out"].to_numpy(), block.sizes)
                 seen, sizes, outcomes, weights = train_block(
-                    block.features[:, learn], block.known[1][block.ids[learn]], len(block.keys),
+                    block.features[:, learn], block.classes[block.ids[learn]], len(block.keys),
                     vocabulary.bias, rate)
                 cuts = np.searchsorted(block.keys, np.arange(ranges + 1) * width)
                 inner = np.append(0, np.cumsum(sizes))[cuts]
-                rows = [(k, *cuts[k:k + 2], *inner[k:k + 2]) for k in range(ranges) if cuts[k] < cuts[k + 1]]
+                parts = [(k, *cuts[k:k + 2], *inner[k:k + 2]) for k in range(ranges) if cuts[k] < cuts[k + 1]]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([number.as_py()] * len(rows), pa.int64()),
-                    pa.array([r[0] for r in rows], pa.int32()),
+                    pa.array([row["block"]] * len(parts), pa.int64()),
+                    pa.array([r[0] for r in parts], pa.int32()),
                     pa.array([_planes(np.diff(block.keys[a:b], prepend=k * width), "<i8")
-                              for k, a, b, _, _ in rows], pa.binary()),
-                    pa.array([_planes(seen[a:b], "<u4") for _, a, b, _, _ in rows], pa.binary()),
-                    pa.array([_planes(sizes[a:b], "u1") for _, a, b, _, _ in rows], pa.binary()),
-                    pa.array([_planes(outcomes[a:b], "u1") for *_, a, b in rows], pa.binary()),
-                    pa.array([_planes(in_units(weights[a:b]), "i1") for *_, a, b in rows], pa.binary())],
+                              for k, a, b, _, _ in parts], pa.binary()),
+                    pa.array([_planes(seen[a:b], "<u4") for _, a, b, _, _ in parts], pa.binary()),
+                    pa.array([_planes(sizes[a:b], "u1") for _, a, b, _, _ in parts], pa.binary()),
+                    pa.array([_planes(outcomes[a:b], "u1") for *_, a, b in parts], pa.binary()),
+                    pa.array([_planes(in_units(weights[a:b]), "i1") for *_, a, b in parts], pa.binary())],
                     ["block", "range", "keys", "seen", "sizes", "outcomes", "weights"])
 
     def average(table: pa.Table) -> pa.Table:
@@ -398,59 +445,54 @@ def log_shares(features: np.ndarray, classes: np.ndarray, weights: np.ndarray, b
 
 def score_blocks(blocks: DataFrame, weights: DataFrame, vocabulary: Vocabulary, counts: DataFrame,
                  others: str) -> DataFrame:
-    """Score every document of ``blocks`` with the ``learned_weights``; ``others`` are its columns but text.
+    """Score every document of ``blocks`` by ``learned_weights`` and ``count_words``; ``others`` are columns to keep.
 
     Adds n_tokens (words and the end), n_known (seen in training), train_tokens,
     base_score and score.  base_score is the log10 probability under single-word
     counts plus one; score is the model's.  A null text is empty and scores its
-    end alone.  Unlisted words are looked up in ``counts`` by a join, so every
-    count is exact however many are listed.
+    end alone.
     """
     bits, names = table_bits(vocabulary), [c.split()[0] for c in others.split(", ")]
+    ranges = word_ranges(vocabulary.total)
 
     def score(packed: pa.Table, learned: pa.Table) -> pa.Table:
-        learned = learned.sort_by("range")
-        block = read_block(packed["docs"][0].as_py(), vocabulary, bits)
-        sizes, outcomes, units = (np.concatenate([_numbers(x.as_py(), kind) for x in learned[name]])
-                                  for name, kind in (("sizes", "u1"), ("outcomes", "u1"), ("weights", "i1")))
+        block, learned = read_block(packed.to_pylist()[0], vocabulary, bits), learned.sort_by("range")
+        column = lambda name, kind: np.concatenate(
+            [np.zeros(0, kind), *(_numbers(x.as_py(), kind) for x in learned[name].drop_null())])
+        seen = np.empty(len(block.hashes), np.int64)
+        seen[np.concatenate(by_range(block.hashes, ranges))] = column("counts", "<i8")
+        sizes, nodes = column("sizes", "u1"), NODES * WIDE
         table = np.zeros((len(sizes) * NODES, WIDE), np.int8)
-        table.ravel()[np.repeat(np.arange(len(sizes)) * (NODES * WIDE), sizes) + outcomes] = units
-        _, classes, shares, logs, listed = (x[block.ids] for x in block.known)
-        model = np.empty(len(block.ids))
+        table.ravel()[np.repeat(np.arange(len(sizes)) * nodes, sizes) + column("outcomes", "u1")] = column(
+            "weights", "i1")
+        logs = np.log10(seen + 1)
+        shares = np.where(block.often, np.log10(np.maximum(seen, 1)), logs) - vocabulary.class_logs[block.classes]
+        classes, model = block.classes[block.ids], np.empty(len(block.ids))
         for k in range(0, len(model), STEP):
             model[k:k + STEP] = log_shares(block.features[:, k:k + STEP], classes[k:k + STEP], table, vocabulary.bias)
         starts = np.cumsum(block.sizes) - block.sizes
-        sums = [np.add.reduceat(x, starts) for x in (listed.astype(np.int64), logs, model / np.log(10) + shares)]
-        unlisted = np.flatnonzero(~listed)
-        ends = np.searchsorted(unlisted, np.append(starts, len(listed))).astype(np.int32)
-        rest = pa.ListArray.from_arrays(ends, pa.array([block.words[k] for k in block.ids[unlisted]], pa.binary()))
+        known, base, own = (np.add.reduceat(x, starts) for x in (
+            (seen > 0).astype(np.int64)[block.ids], logs[block.ids], model / np.log(10) + shares[block.ids]))
         return pa.table({name: block.docs[name] for name in names} | {
-            "n_tokens": block.sizes, "listed": sums[0], "base": sums[1], "model": sums[2], "rest": rest})
-
-    rows = stored(blocks.groupBy("block").cogroup(weights.groupBy("block")).applyInArrow(
-        score, f"{others}, n_tokens long, listed long, base double, model double, rest array<binary>")
-        .withColumn("_row", F.monotonically_increasing_id()), "listed-scores")
-    looked_up = rows.select("_row", F.explode("rest").alias("word")).join(counts, "word") \
-        .groupBy("_row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
-    found, logs = F.coalesce("found", F.lit(0)), F.coalesce("logs", F.lit(0.0))
-    base = F.log10(F.lit(vocabulary.total + vocabulary.distinct + 1.0))
-    return rows.join(looked_up, "_row", "left").select(
-        *names, "n_tokens", (F.col("listed") + found).alias("n_known"),
-        F.lit(vocabulary.total).cast("long").alias("train_tokens"),
-        (F.col("base") + logs - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("model") + logs).alias("score"))
-
-
-def score_held_out(docs: DataFrame, vocabulary: int = 200_000, folds: int = 7,
-                   held_out: int = 2) -> DataFrame:
+            "n_tokens": block.sizes, "n_known": known, "train_tokens": np.full(len(known), vocabulary.total),
+            "base_score": base - block.sizes * np.log10(vocabulary.total + vocabulary.distinct + 1), "score": own})
+
+    learned = weights.unionByName(counts.where("block >= 0").select("block", "range", "counts"),
+                                  allowMissingColumns=True)
+    return blocks.groupBy("block").cogroup(learned.groupBy("block")).applyInArrow(
+        score, f"{others}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+
+def score_held_out(docs: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame:
     """Train on the documents outside one fold by doc_id and score all of ``docs``.
 
     Adds held_out to the columns of ``score_blocks``.  A null doc_id counts as empty text.
-    ``vocabulary`` is the number of words listed in memory and changes no score.
     """
     marked = docs.select("doc_id", F.col("text").cast("binary").alias("text"), (F.pmod(F.crc32(
         F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(folds)) == held_out).alias("held_out"))
-    counts = stored(token_counts(marked.where(~F.col("held_out")).select("text")), "token-counts")
-    known, blocks = read_vocabulary(counts, vocabulary), cut_blocks(marked)
+    blocks = cut_blocks(marked)
+    total = blocks.agg(F.coalesce(F.sum("learned"), F.lit(0))).first()[0]
+    counts = count_words(blocks, total)
+    known = read_vocabulary(counts, total)
     others = f"doc_id {marked.schema['doc_id'].dataType.simpleString()}, held_out boolean"
     return score_blocks(blocks, learned_weights(blocks, known), known, counts, others)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from math import log10
 from zlib import crc32
 
 import pytest
@@ -36,13 +38,18 @@ def test_many_pairs_keep_weights_of_their_own(pair_docs):
     assert (sum(right) / len(right) - sum(wrong) / len(wrong)) / 100 > 0.4
 
 
-def test_listed_words_change_no_score(pair_docs):
-    few, many = ({r["doc_id"]: r for r in language_model.score_held_out(pair_docs, vocabulary=n).collect()}
-                 for n in (100, 200_000))
-    for k, r in few.items():
-        assert r["n_known"] == many[k]["n_known"]
-        assert r["score"] == pytest.approx(many[k]["score"], abs=1e-6)
-        assert r["base_score"] == pytest.approx(many[k]["base_score"], abs=1e-6)
+def test_counts_and_base_score_follow_their_definition(pair_docs):
+    texts = {r["doc_id"]: r["text"].lower().split() + [""] for r in pair_docs.collect()}
+    seen = Counter(w for k, text in texts.items() if crc32(str(k).encode()) % 7 != 2 for w in text)
+    total = sum(seen.values())
+    rows = language_model.score_held_out(pair_docs).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        text = texts[r["doc_id"]]
+        assert (r["n_tokens"], r["train_tokens"]) == (len(text), total)
+        assert r["n_known"] == sum(seen[w] > 0 for w in text)
+        assert r["base_score"] == pytest.approx(
+            sum(log10((seen[w] + 1) / (total + len(seen) + 1)) for w in text), abs=1e-6)
 
 
 def test_empty_texts_and_tables(make_docs):
