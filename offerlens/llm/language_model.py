@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain, count
+from itertools import count, repeat
 from math import ceil, log2
 
 import numpy as np
@@ -42,11 +42,13 @@ END = b""
 WIDE = 8
 CLASSES, NODES = WIDE * WIDE, WIDE + 1
 UNIT = 1 / 8
+#: In place of a number of outcomes: only the class is listed, and its group has the same weight.
+PATH = 255
 ONES = np.ones(WIDE, np.float32)
 #: Places per gradient step.
 STEP = 4096
 #: Bytes of text in a block, and sightings of features in a range of the weight table.
-BLOCK, RANGE = 8 << 20, 1 << 22
+BLOCK, RANGE = 8 << 20, 1 << 21
 #: A word is frequent from this share of all words on; that bounds how many are.
 FREQUENT = 1 / 50_000
 #: Rare words are counted by this many values of their hash; every number of rare classes divides it.
@@ -116,7 +118,8 @@ def count_words(blocks: DataFrame, total: int) -> DataFrame:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
                 found, docs = _unpacked_words(row["words"]), pa.ipc.open_stream(row["docs"]).read_all()
                 learn = np.repeat(~docs["held_out"].to_numpy(), docs["size"].to_numpy())
                 seen = np.bincount(_numbers(row["ids"], "<u4")[learn], minlength=len(found))
@@ -202,10 +205,10 @@ class Vocabulary:
 
     def look_up(self, found: list[bytes], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class of each word, and whether it is frequent."""
-        place = np.fromiter((self.places.get(w, -1) for w in found), np.int64, len(found))
+        place = np.fromiter(map(self.places.get, found, repeat(-1)), np.int64, len(found))
         classes, often = share_of(hashes) % len(self.rare) + self.first_rare, place >= 0
         classes[often] = self.classes[place[often]]
-        return classes, often
+        return classes.astype(np.uint8), often
 
 
 def read_vocabulary(counts: DataFrame, total: int) -> Vocabulary:
@@ -242,7 +245,7 @@ class Block:
 def read_block(block: dict[str, bytes], vocabulary: Vocabulary, bits: int) -> Block:
     """Unpack a row of ``cut_blocks``; ``keys`` are its distinct features' hashes of ``bits`` bits, in order."""
     docs, found = pa.ipc.open_stream(block["docs"]).read_all(), _unpacked_words(block["words"])
-    ids, sizes, hashes = _numbers(block["ids"], "<u4").astype(np.int64), docs["size"].to_numpy(), hashes_of(found)
+    ids, sizes, hashes = _numbers(block["ids"], "<i4"), docs["size"].to_numpy(), hashes_of(found)
     starts, begin = np.cumsum(sizes) - sizes, len(found)
     near, far = np.roll(ids, 1), np.roll(ids, 2)
     near[starts], far[starts] = begin, begin + 1  # no feature reaches into the text before
@@ -280,8 +283,8 @@ def train_block(features: np.ndarray, classes: np.ndarray, distinct: int, bias:
     """Gradient steps over the places of a block, from zero weights.
 
     Returns how often each of the ``distinct`` features was seen and how many
-    outcomes followed it, then feature by feature each such outcome (``WIDE`` times
-    its node, plus its number there) and its weight.
+    outcomes followed it (``PATH`` if it was seen once), then feature by feature each
+    such outcome (``WIDE`` times its node, plus its number there) and its weight.
     """
     seen = np.bincount(features.ravel(), minlength=distinct)
     # a feature seen once has no weight yet when it is met, so only the others need a row;
@@ -324,16 +327,31 @@ def train_block(features: np.ndarray, classes: np.ndarray, distinct: int, bias:
     once = [np.flatnonzero(seen[kind] == 1) for kind in features]
     place, single = np.concatenate(once), np.concatenate([kind[p] for kind, p in zip(features, once)])
     sizes = np.zeros(distinct, np.int64)
-    sizes[several], sizes[single] = met.reshape(-1, NODES * WIDE)[1:].sum(axis=1), 2
+    sizes[several], sizes[single] = met.reshape(-1, NODES * WIDE)[1:].sum(axis=1), 1
     at, first = np.flatnonzero(met), (np.cumsum(sizes) - sizes)[single]
-    single = np.zeros(sizes.sum(), bool)
-    single[first] = single[first + 1] = True
-    codes, learned = np.empty(len(single), np.uint8), np.full(len(single), rate, np.float32)
-    codes[~single], learned[~single] = at % (NODES * WIDE), weights.ravel()[at]
-    codes[first], codes[first + 1] = (nodes[place] * WIDE + outcomes[place]).T
+    rest = np.ones(sizes.sum(), bool)
+    rest[first] = False
+    codes, learned = np.empty(len(rest), np.uint8), np.full(len(rest), rate, np.float32)
+    codes[rest], learned[rest] = at % (NODES * WIDE), weights.ravel()[at]
+    codes[first] = nodes[place, 1] * WIDE + outcomes[place, 1]
+    sizes[single] = PATH
     return seen, sizes, codes, learned
 
 
+def listed(sizes: np.ndarray) -> np.ndarray:
+    """How many outcomes are listed for each feature."""
+    return np.where(sizes == PATH, 1, sizes).astype(np.int64)
+
+
+def spread(features: np.ndarray, sizes: np.ndarray, outcomes: np.ndarray,
+           weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of every weight in a table with a row of all outcomes per feature, and the weights."""
+    at, path = np.repeat(features.astype(np.int64) * (NODES * WIDE), listed(sizes)), np.repeat(
+        sizes == PATH, listed(sizes))
+    return (np.append(at + outcomes, at[path] + (outcomes[path] // WIDE - 1)),
+            np.append(weights, weights[path]))
+
+
 def in_units(weights: np.ndarray) -> np.ndarray:
     """Weights as whole numbers of ``UNIT``, in a byte each."""
     return np.clip(np.rint(weights / UNIT), -127, 127).astype(np.int8)
@@ -376,14 +394,15 @@ def learned_weights(blocks: DataFrame, vocabulary: Vocabulary, rate: float = 0.5
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
                 block = read_block(row, vocabulary, bits)
                 learn = np.repeat(~block.docs["held_out"].to_numpy(), block.sizes)
                 seen, sizes, outcomes, weights = train_block(
                     block.features[:, learn], block.classes[block.ids[learn]], len(block.keys),
                     vocabulary.bias, rate)
                 cuts = np.searchsorted(block.keys, np.arange(ranges + 1) * width)
-                inner = np.append(0, np.cumsum(sizes))[cuts]
+                inner = np.append(0, np.cumsum(listed(sizes)))[cuts]
                 parts = [(k, *cuts[k:k + 2], *inner[k:k + 2]) for k in range(ranges) if cuts[k] < cuts[k + 1]]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([row["block"]] * len(parts), pa.int64()),
@@ -403,21 +422,27 @@ def learned_weights(blocks: DataFrame, vocabulary: Vocabulary, rate: float = 0.5
         ends = np.cumsum([len(k) for k in keys])[:-1]
         distinct, feature = ranked(np.concatenate(keys))
         seen = np.concatenate(column("seen", "<u4")).astype(np.float64)
-        sizes = np.concatenate(column("sizes", "u1")).astype(np.int64)
-        pairs, pair = ranked(np.repeat(feature.astype(np.int64) * (NODES * WIDE), sizes)
-                             + np.concatenate(column("outcomes", "u1")))
-        sums = np.bincount(pair, np.concatenate(column("weights", "i1")) * np.repeat(seen, sizes), len(pairs))
+        sizes = np.concatenate(column("sizes", "u1"))
+        at, weights = spread(feature, sizes, np.concatenate(column("outcomes", "u1")),
+                             np.concatenate(column("weights", "i1")) * np.repeat(seen, listed(sizes)))
+        pairs, pair = ranked(at)
+        sums = np.bincount(pair, weights, len(pairs))
         means = np.rint(sums / np.bincount(feature, seen, len(distinct))[pairs // (NODES * WIDE)]).astype(np.int8)
         pairs, means = pairs[means != 0], means[means != 0]
-        size = np.bincount(pairs // (NODES * WIDE), minlength=len(distinct))
-        first, size = (np.cumsum(size) - size)[feature], size[feature]
+        size, outcomes = np.bincount(pairs // (NODES * WIDE), minlength=len(distinct)), pairs % (NODES * WIDE)
+        two = np.flatnonzero(size == 2)
+        group = (np.cumsum(size) - size)[two]
+        path = (means[group] == means[group + 1]) & (outcomes[group + 1] // WIDE == outcomes[group] + 1)
+        outcomes, means = (np.delete(x, group[path]) for x in (outcomes.astype(np.uint8), means))
+        size[two[path]] = PATH
+        first, sizes = (np.cumsum(listed(size)) - listed(size))[feature], size[feature]
+        size = listed(sizes)
         after = np.cumsum(size)
         taken = np.repeat(first - after + size, size) + np.arange(size.sum())
         inner = np.append(0, after)[ends]
-        outcomes = (pairs % (NODES * WIDE)).astype(np.uint8)
         return pa.table({
             "block": table["block"], "range": table["range"],
-            "sizes": pa.array([_planes(x, "u1") for x in np.split(size, ends)], pa.binary()),
+            "sizes": pa.array([_planes(x, "u1") for x in np.split(sizes, ends)], pa.binary()),
             "outcomes": pa.array([_planes(x, "u1") for x in np.split(outcomes[taken], inner)], pa.binary()),
             "weights": pa.array([_planes(x, "i1") for x in np.split(means[taken], inner)], pa.binary())})
 
@@ -461,10 +486,10 @@ def score_blocks(blocks: DataFrame, weights: DataFrame, vocabulary: Vocabulary,
             [np.zeros(0, kind), *(_numbers(x.as_py(), kind) for x in learned[name].drop_null())])
         seen = np.empty(len(block.hashes), np.int64)
         seen[np.concatenate(by_range(block.hashes, ranges))] = column("counts", "<i8")
-        sizes, nodes = column("sizes", "u1"), NODES * WIDE
+        sizes = column("sizes", "u1")
         table = np.zeros((len(sizes) * NODES, WIDE), np.int8)
-        table.ravel()[np.repeat(np.arange(len(sizes)) * nodes, sizes) + column("outcomes", "u1")] = column(
-            "weights", "i1")
+        at, units = spread(np.arange(len(sizes)), sizes, column("outcomes", "u1"), column("weights", "i1"))
+        table.ravel()[at] = units
         logs = np.log10(seen + 1)
         shares = np.where(block.often, np.log10(np.maximum(seen, 1)), logs) - vocabulary.class_logs[block.classes]
         classes, model = block.classes[block.ids], np.empty(len(block.ids))
