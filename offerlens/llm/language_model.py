@@ -295,12 +295,12 @@ def train_block(features: np.ndarray, classes: np.ndarray, distinct: int, bias:
     squares, met = np.full_like(weights, 1e-2), np.zeros(weights.shape, bool)
     nodes, outcomes = choices(classes)
     for kind in features:
-        met[row_of[kind][:, None] + nodes, outcomes] = True
+        met.ravel()[(row_of[kind].astype(np.int64)[:, None] + nodes) * WIDE + outcomes] = True
     met[:NODES] = False
     last = np.zeros(len(weights), np.int32)
     for k in range(0, len(classes), STEP):
         node, own = nodes[k:k + STEP].ravel(), outcomes[k:k + STEP].ravel()
-        rows = np.repeat(row_of[features[:, k:k + STEP]], 2, axis=1) + node
+        rows = np.repeat(row_of.take(features[:, k:k + STEP]).astype(np.int64), 2, axis=1) + node
         error = bias.take(node, axis=0)
         for row in rows:
             error += weights.take(row, axis=0)
@@ -312,9 +312,9 @@ def train_block(features: np.ndarray, classes: np.ndarray, distinct: int, bias:
             row, place = row[held], np.arange(len(held), dtype=np.int32)
             # places that share a row are told by the last of them
             last[row] = place
-            teller = last[row]
+            teller = last.take(row)
             tells = teller == place
-            touched, group = row[tells], (np.cumsum(tells) - 1)[teller]
+            touched, group = row[tells], (np.cumsum(tells) - 1).take(teller)
             slope = np.bincount((group[:, None] * WIDE + np.arange(WIDE)).ravel(), error.take(held, axis=0).ravel(),
                                 len(touched) * WIDE).reshape(-1, WIDE).astype(np.float32)
             slope *= met.take(touched, axis=0)
