@@ -34,6 +34,17 @@ def test_blocking_does_not_change_results(index_tables):
     assert _rows(whole) == _rows(tiny)
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_probes_copy_no_vectors(index_tables):
+    requests, index = index_tables
+    found = blocked_topk(srch.valid_rows(requests), srch.valid_rows(index), 10, probe_block_rows=17)
+    # a Generate would send each probe or candidate to several places
+    assert "CartesianProduct" in _plan(found) and "Generate" not in _plan(found)
+
+
 def test_l2_blocking_and_ties(index_tables):
     requests, index = index_tables
     probes = srch.valid_rows(requests).select("query_id", "embedding")
