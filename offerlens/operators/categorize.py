@@ -105,16 +105,18 @@ def candidate_cap(offers: DataFrame, brand_category: DataFrame,
 def candidate_labels(offers: DataFrame, brand_category: DataFrame) -> DataFrame:
     """Distinct non-null candidate categories per brand-specific offer text.
 
-    Rows are first reduced to distinct (text, brand) pairs with their
-    smallest ``seq``; only those pairs are joined to the links.  The result
-    equals pooling the full join per text.
+    Offers are first reduced to distinct (text, brand) pairs with their smallest
+    ``seq``, and links to one list of categories per brand, so a brand's pairs are
+    never multiplied by its links.  The lists are spread anew before the join, as
+    in ``label_generic_offers``.  The result equals pooling the full join per text.
     """
     spec = specific_offers(offers)
     pairs = spec.groupBy("offer", "brand").agg(F.min("seq").alias("first_seq"))
-    links = _brand_links(brand_category)
+    links = _brand_links(brand_category).groupBy("link_brand").agg(
+        F.collect_set("brand_category").alias("linked")).repartition("linked")
     joined = pairs.join(links, pairs["brand"].eqNullSafe(links["link_brand"]), "inner")
     return (joined.groupBy("offer")
-            .agg(F.array_sort(F.collect_set("brand_category")).alias("candidates"),
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("linked")))).alias("candidates"),
                  F.min("first_seq").alias("first_seq"))
             .where(F.size("candidates") > 0))
 

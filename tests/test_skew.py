@@ -76,3 +76,31 @@ def test_hot_store_is_split_and_results_hold(spark, sf0001):
         assert sorted(map(repr, labelled.collect())) == expected
         plan = labelled._jdf.queryExecution().executedPlan().toString()
     assert "isSkewJoin=true" in plan or "skew=true" in plan
+
+
+def _most_joined_rows(df) -> int:
+    """Rows that the largest join of ``df`` puts out."""
+    df.collect()
+    nodes, most = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            if "Join" in node.nodeName():
+                most = max(most, node.metrics().apply("numOutputRows").value())
+            nodes += [node.children().apply(k) for k in range(node.children().size())]
+    return most
+
+
+def test_repeated_links_do_not_multiply_offers(spark):
+    offers = spark.createDataFrame([(f"deal {k}", "shop", None, k) for k in range(200)],
+                                   "offer string, retailer string, brand string, seq long")
+    links = spark.createDataFrame([(None, "Gum" if k % 2 else "Candy", k) for k in range(100)],
+                                  "brand string, brand_category string, seq long")
+    found = cat.candidate_labels(offers, links)
+    assert {(tuple(r["candidates"]), r["first_seq"]) for r in found.collect()} == {
+        (("Candy", "Gum"), k) for k in range(200)}
+    assert _most_joined_rows(found) == 200
