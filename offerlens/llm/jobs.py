@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerlens.llm import (decontaminate, language_model, mixing, quality, secret_scan, sharding,
                            simhash, substring_dedup, token_alignment, token_files, warc)
-from offerlens.llm.tables import running_total, stored
+from offerlens.llm.tables import running_total, stored, word_count
 from offerlens.session import table_path, work_path
 
 SHARDS = 24
@@ -25,12 +25,26 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mix with weights 1, 2, 3 in turn takes, and when first."""
-    docs = _table(spark, tables_dir, "documents")
-    plan = mixing.plan_mix(docs, mixing.alternating_schedule(docs))
-    return plan.select(F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))).alias("_n"), "*").select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("size") * F.size("moments")).alias("taken"), F.get("moments", F.lit(0)).alias("first_read"))
+    """Mix all documents with weights 1, 2, 3 in turn and tell what training reads of each, and when first.
+
+    ``taken`` and ``read_order``, the number of documents that come before it, are read
+    from the mixed documents; a document that the mix leaves out has 0 and null.
+    """
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    plan = stored(mixing.plan_mix(docs, mixing.alternating_schedule(docs)), "mix-plan")
+    mixed = stored(mixing.follow_plan(docs, plan).select(
+        F.col("doc_id").alias("_doc_id"), F.col("source").alias("_source"), F.xxhash64("text").alias("_text_hash"),
+        word_count(F.col("text")).alias("words"), F.monotonically_increasing_id().alias("at")), "mixed-documents")
+    read = mixed.groupBy("_doc_id", "_source", "_text_hash").agg(
+        F.sum("words").alias("words"), F.min("at").alias("at"), F.lit(1).alias("one"))
+    read = running_total(read, ["at"], "one", "read_order", name="mixed-order")
+    same = F.col("text_hash") == F.col("_text_hash")
+    for c in ("doc_id", "source"):
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return plan.join(read, same, "left").select(
+        F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))).alias("_n"), "*").select(
+        "doc_id", "size", "source_size", "target", F.expr("coalesce(words div n_rows, 0)").alias("taken"),
+        F.get("moments", F.lit(0)).alias("first_read"), "read_order")
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

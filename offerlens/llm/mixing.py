@@ -90,7 +90,12 @@ def plan_mix(docs: DataFrame, schedule: DataFrame, max_repeats: int = 3) -> Data
 
 def mix(docs: DataFrame, schedule: DataFrame, max_repeats: int = 3) -> DataFrame:
     """Return the rows of ``docs`` in mixed training order, repeated or left out as planned."""
-    plan = plan_mix(docs, schedule, max_repeats).where(F.size("moments") > 0).select(
+    return follow_plan(docs, plan_mix(docs, schedule, max_repeats))
+
+
+def follow_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """``mix`` by a ``plan`` that ``plan_mix`` made for ``docs``."""
+    plan = plan.where(F.size("moments") > 0).select(
         *(F.col(c).alias(f"_{c}") for c in KEY), F.explode("moments").alias("_moment"))
     same = F.xxhash64("text") == F.col("_text_hash")
     for c in ("doc_id", "source"):

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from offerlens.llm import jobs
+from offerlens.llm import jobs, mixing
 from tests.llm.test_substring_dedup import plain as without_repeats
 from tests.llm.test_token_alignment import plain as aligned
 
@@ -51,6 +51,18 @@ def test_base_secrets(spark, odd, docs):
     assert rows_of(jobs.document_secrets, spark, odd, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == want
 
 
+def test_mix_is_read_in_its_order(spark, odd):
+    table = spark.read.parquet(os.path.join(odd, "documents.parquet"))
+    mixed = [(r["doc_id"], len(re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")))
+             for r in mixing.mix(table, mixing.alternating_schedule(table)).select("doc_id", "text").collect()]
+    taken = dict.fromkeys((r["doc_id"] for r in table.select("doc_id").collect()), 0)
+    for doc_id, words in mixed:
+        taken[doc_id] += words
+    order = {doc_id: k for k, doc_id in enumerate(dict.fromkeys(doc_id for doc_id, _ in mixed))}
+    assert order and rows_of(jobs.mixed_sources, spark, odd, "doc_id", "taken", "read_order") == sorted(
+        (doc_id, words, order.get(doc_id)) for doc_id, words in taken.items())
+
+
 def test_repeated_passages(spark, odd, docs):
     want = [(i, n, gone, digest(kept)) for i, n, gone, kept in without_repeats(docs, 20)]
     assert rows_of(jobs.repeated_passages, spark, odd, "doc_id", "n_words", "n_removed", "kept_sha256") == want
