@@ -97,6 +97,13 @@ def test_stored_cells_are_searched_again(index_tables, tmp_path):
     assert len(hits(found)) == len(found) and len(hits(found) & hits(exact)) >= .9 * len(exact)
 
 
+def test_many_cells_copy_no_probes(index_tables, tmp_path):
+    requests, snapshot = index_tables
+    index = open_or_build(srch.valid_rows(snapshot), f"{tmp_path}/index")
+    plan = _plan(index.approx_topk(srch.valid_rows(requests), 5, len(index.ids)))
+    assert "CartesianProduct" in plan and "Generate" not in plan
+
+
 def test_few_probes_read_few_cells(index_tables, tmp_path):
     requests, snapshot = index_tables
     index = open_or_build(srch.valid_rows(snapshot), f"{tmp_path}/index")
