@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from offerlens.operators import cells
 from offerlens.operators import search as srch
+from offerlens.operators import vector_search as vs
 from offerlens.operators.cell_index import CellIndex, open_or_build
 from offerlens.operators.vector_search import blocked_topk
 from offerlens.sources.tables import Tables
@@ -45,6 +46,37 @@ def test_many_probes_copy_no_vectors(index_tables):
     assert "CartesianProduct" in _plan(found) and "Generate" not in _plan(found)
 
 
+@pytest.mark.parametrize("metric", ["dot", "cosine"])
+def test_vectors_of_short_texts_score_few_pairs(monkeypatch, metric):
+    rng = np.random.default_rng(3)
+
+    def vectors(n, terms):
+        x = np.zeros((n, 200), np.float32)
+        np.put_along_axis(x, rng.integers(0, 199, (n, terms)), rng.integers(-1, 5, (n, terms)), axis=1)
+        x[np.arange(n), rng.integers(0, 3, n)] = 1  # frequent words
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    probes, cands = vectors(300, 3), vectors(6000, 5)
+    probes[0] = 0
+    probes[0, 199] = 1  # shares no column with any candidate
+    scored, add = [], vs._Best._add
+
+    def counted(self, c, squares, wide, length, places, rows, own, part=None):
+        scored.append(len(rows) * len(c if part is None else part))
+        add(self, c, squares, wide, length, places, rows, own, part)
+
+    monkeypatch.setattr(vs._Best, "_add", counted)
+    best = vs._Best(probes, 10, metric)
+    for start in range(0, 6000, 2000):
+        best.add(cands[start:start + 2000], np.arange(start, start + 2000, dtype=np.int32))
+    unit = lambda x: x.astype(float) / (np.linalg.norm(x.astype(float), axis=1)[:, None] if metric == "cosine" else 1)
+    score = np.rint(unit(probes) @ unit(cands).T * 1e6)
+    want = np.argsort(-score, axis=1, kind="stable")[:, :10]
+    assert (best.place == want).all()
+    assert (best.score == np.take_along_axis(score, want, axis=1)).all()
+    assert sum(scored) < 0.3 * score.size
+
+
 def test_l2_blocking_and_ties(index_tables):
     requests, index = index_tables
     probes = srch.valid_rows(requests).select("query_id", "embedding")
