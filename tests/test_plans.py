@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 
-from offerlens.plans import quality, search
+from offerlens.plans import index, quality, search
 
 
 def _plan(df) -> str:
@@ -43,3 +43,13 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_validity_filter_reaches_the_scan(spark, sf001):
     text = _formatted(search.vector_topk(spark, sf001))
     assert "PushedFilters: [IsNotNull(embedding)]" in text
+
+
+def _filters(df) -> list[str]:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Filter" in line]
+
+
+def test_category_links_score_labels_once(spark, sf001):
+    found = _filters(index.offer_category_links(spark, sf001))
+    assert found and not any("array_intersect" in line for line in found)
