@@ -53,3 +53,8 @@ def _filters(df) -> list[str]:
 def test_category_links_score_labels_once(spark, sf001):
     found = _filters(index.offer_category_links(spark, sf001))
     assert found and not any("array_intersect" in line for line in found)
+
+
+def test_category_rollup_scores_labels_once(spark, sf001):
+    found = _filters(quality.category_offer_rollup(spark, sf001))
+    assert found and not any("array_intersect" in line for line in found)
