@@ -46,6 +46,23 @@ def test_many_probes_copy_no_vectors(index_tables):
     assert "CartesianProduct" in _plan(found) and "Generate" not in _plan(found)
 
 
+@pytest.mark.parametrize("metric", ["dot", "l2"])
+def test_more_candidates_send_no_more_hits(index_tables, monkeypatch, metric):
+    requests, index = index_tables
+    probes, cands = srch.valid_rows(requests), srch.valid_rows(index)
+    sent, merge = [], vs.merge_topk
+
+    def counted(scored, k, metric):
+        sent.append(scored.count())
+        return merge(scored, k, metric)
+
+    monkeypatch.setattr(vs, "merge_topk", counted)
+    monkeypatch.setattr(vs, "TASKS_PER_CORE", 0, raising=False)
+    split = blocked_topk(probes, cands, 3, metric, probe_block_rows=9, cand_block_rows=1)
+    assert sent == [3 * probes.count()]
+    assert _rows(split) == _rows(blocked_topk(probes, cands, 3, metric))
+
+
 @pytest.mark.parametrize("metric", ["dot", "cosine"])
 def test_vectors_of_short_texts_score_few_pairs(monkeypatch, metric):
     rng = np.random.default_rng(3)
