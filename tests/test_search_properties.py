@@ -94,6 +94,40 @@ def test_vectors_of_short_texts_score_few_pairs(monkeypatch, metric):
     assert sum(scored) < 0.3 * score.size
 
 
+def _stored(spark, values) -> int:
+    """Bytes of the matrices that are stored for 2,000 vectors of these values."""
+    v = F.transform(F.sequence(F.lit(1), F.lit(64)), lambda i: values(F.xxhash64("id", i)).cast("float"))
+    vectors = spark.range(2000).select("id", v.alias("v"), F.expr(vs.NO_CELLS))
+    return vs.stored_blocks(vectors, 2, 500).agg(F.sum(F.length("matrix"))).first()[0]
+
+
+def test_few_different_values_are_stored_small(spark):
+    assert _stored(spark, lambda h: F.pmod(h, F.lit(100)) / 1000) < 2000 * 64 * 4 / 3
+
+
+def test_many_different_values_are_stored_once(spark):
+    assert _stored(spark, lambda h: h / 1e19) < 2000 * 64 * 4 * 1.2
+
+
+def test_stored_vectors_keep_their_bits(spark):
+    rows = [(n, [float(np.float32(x)) for x in (-0.0, 1e-45, 0.1 * n, -3e38)], None) for n in range(300)]
+    vectors = spark.createDataFrame(rows, "id long, v array<float>, cells array<int>")
+    found = {}
+    for block in vs.stored_blocks(vectors, 3, 70).toArrow().to_batches():
+        for row in range(block.num_rows):
+            ids = block["ids"][row].as_py()
+            found |= {n: x.tobytes() for n, x in zip(ids, vs._matrix(block, row, len(ids)))}
+    assert found == {n: np.array(v, np.float32).tobytes() for n, v, _ in rows}
+
+
+def test_cosine_leaves_out_vectors_of_length_zero(spark):
+    rows = [(1, [0.0, 0.0]), (2, [3.0, 0.0]), (3, [1.0, 1.0]), (4, [0.0, -2.0])]
+    v = spark.createDataFrame(rows, "query_id long, embedding array<float>")
+    found = blocked_topk(v, v.withColumnRenamed("query_id", "offer_id"), 2, "cosine", exclude_self=True)
+    assert _rows(found) == [(2, 1, 3, 0.707107), (2, 2, 4, 0.0), (3, 1, 2, 0.707107), (3, 2, 4, -0.707107),
+                            (4, 1, 2, 0.0), (4, 2, 3, -0.707107)]
+
+
 def test_l2_blocking_and_ties(index_tables):
     requests, index = index_tables
     probes = srch.valid_rows(requests).select("query_id", "embedding")
