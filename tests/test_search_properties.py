@@ -120,6 +120,16 @@ def test_stored_vectors_keep_their_bits(spark):
     assert found == {n: np.array(v, np.float32).tobytes() for n, v, _ in rows}
 
 
+def test_metrics_share_the_stored_vectors(index_tables, monkeypatch):
+    requests, index = index_tables
+    stored, store = [], vs.stored_blocks
+    monkeypatch.setattr(vs, "stored_blocks", lambda *a: stored.append(1) or store(*a))
+    together = _rows(srch.metric_topk(requests, index))
+    assert len(stored) == 2
+    alone = [(m, *r) for m in vs.METRICS for r in srch.vector_topk(requests, index, metric=m).collect()]
+    assert together == sorted(alone)
+
+
 def test_cosine_leaves_out_vectors_of_length_zero(spark):
     rows = [(1, [0.0, 0.0]), (2, [3.0, 0.0]), (3, [1.0, 1.0]), (4, [0.0, -2.0])]
     v = spark.createDataFrame(rows, "query_id long, embedding array<float>")
