@@ -75,3 +75,19 @@ def test_request_corrections(spark):
     assert len(want) > 50
     assert _rows(demand.request_corrections(requests)) == sorted(want, key=repr)
     assert demand.request_corrections(requests.limit(0)).collect() == []
+
+
+def test_category_demand_reads_requests_once(spark):
+    from offerlens.operators import search
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(1, ["a", "b"]), (2, ["a"]), (3, []), (4, ["a"])]
+    found = spark.createDataFrame(rows, "query_id long, categories array<string>")
+    once = found.mapInArrow(counted, found.schema)
+    assert sorted(map(tuple, search.category_demand(once).collect())) == [("a", 3, 0.75), ("b", 1, 0.25)]
+    assert read.value == len(rows)
