@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from offerlens.operators import demand
 from offerlens.operators.offers import load_offer_table
@@ -91,3 +91,10 @@ def test_category_demand_reads_requests_once(spark):
     once = found.mapInArrow(counted, found.schema)
     assert sorted(map(tuple, search.category_demand(once).collect())) == [("a", 3, 0.75), ("b", 1, 0.25)]
     assert read.value == len(rows)
+
+    day = datetime(2026, 1, 5, tzinfo=timezone.utc)
+    asked = spark.createDataFrame([(n, day + timedelta(days=n // 3)) for n, _ in rows], "query_id long, asked_at timestamp")
+    daily = search.category_demand_daily(once, asked).collect()
+    assert sorted((r.day.day, r.category, r.requests, r.share) for r in daily) == [
+        (5, "a", 2, 1.0), (5, "b", 1, 0.5), (6, "a", 1, 0.5)]
+    assert read.value == 2 * len(rows)
