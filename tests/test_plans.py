@@ -58,3 +58,7 @@ def test_category_links_score_labels_once(spark, sf001):
 def test_category_rollup_scores_labels_once(spark, sf001):
     found = _filters(quality.category_offer_rollup(spark, sf001))
     assert found and not any("array_intersect" in line for line in found)
+
+
+def test_recommendations_do_not_search_again(spark, sf0001):
+    assert "CartesianProduct" not in _plan(index.generate_recommendations(spark, sf0001))
