@@ -138,6 +138,15 @@ def test_cosine_leaves_out_vectors_of_length_zero(spark):
                             (4, 1, 2, 0.0), (4, 2, 3, -0.707107)]
 
 
+def test_cells_are_learned_in_few_partitions(spark, index_tables, tmp_path, monkeypatch):
+    from offerlens.operators import cell_index
+    parts, fit = [], cell_index.KMeans.fit
+    monkeypatch.setattr(cell_index.KMeans, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()) or fit(self, df))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    CellIndex.build(srch.valid_rows(index_tables[1]), str(tmp_path / "index"))
+    assert parts and parts[0] <= 4
+
+
 def test_l2_blocking_and_ties(index_tables):
     requests, index = index_tables
     probes = srch.valid_rows(requests).select("query_id", "embedding")
